@@ -46,6 +46,10 @@ from nudgescope.models.features import TfidfFeaturizer
 MODEL_NAMES = ["Logistic Regression", "Linear SVM", "Naive Bayes", "Decision Tree", "Random Forest"]
 SEED = 42
 
+# Convergence tolerance of the iterative solvers (logistic regression, linear
+# SVM); 1e-4 is the usual default of single-machine solvers for these models.
+SOLVER_TOL = 1e-4
+
 
 def _argmax(prob: Column) -> Column:
     """Index of the first largest element of an array column, as a double."""
@@ -167,7 +171,7 @@ def _fit_sigmoids(scored: DataFrame, max_iter: int = 50) -> dict:
                     da, db = da * 10.0 / step, db * 10.0 / step
                 params[g] = (params[g][0] - da, params[g][1] - db)
                 biggest = max(biggest, step)
-            if biggest < 1e-9:
+            if biggest < 1e-7:
                 break
     finally:
         data.unpersist()
@@ -190,7 +194,7 @@ def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int
             n_fit = fit_rows.count()
             svc = LinearSVC(featuresCol="features", labelCol="label_index",
                             regParam=reg_scale / max(n_fit, 1), standardization=False,
-                            maxIter=100)
+                            maxIter=1000, tol=SOLVER_TOL)
             raw_col = f"_svm_raw_{f}"
             if n_classes == 2:
                 model = svc.fit(fit_rows)
@@ -250,6 +254,7 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
                                 regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                                 standardization=False, maxIter=s.get("lr_max_iter", 1000),
+                                tol=s.get("tol", SOLVER_TOL),
                                 family="binomial" if n_classes == 2 else "multinomial")
         return [lr.fit(train)]
     if name == "Naive Bayes":
@@ -283,23 +288,75 @@ class TextModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.pipeline.transform(df)
 
-    def scores(self, df: DataFrame) -> DataFrame:
-        """``df`` plus ``p1`` (binary) or ``predicted_class``, and ``confidence``.
+    def scores(self, df: DataFrame, prefix: str = "") -> DataFrame:
+        """``df`` plus ``predicted``, ``confidence`` and ``p1`` (binary) or ``predicted_class``.
 
-        ``confidence`` is the probability of the predicted class.
+        ``confidence`` is the probability of the predicted class; ``prefix``
+        renames the added columns so that several models can score one frame.
         """
         out = self.transform(df)
         prob = vector_to_array(F.col("probability"))
         pred = F.col("prediction").cast("int")
         out = out.withColumn("_prob", prob)
-        cols = [c for c in df.columns]
-        extra = [pred.alias("predicted"), F.element_at(F.col("_prob"), pred + 1).alias("confidence")]
+        extra = [pred.alias(prefix + "predicted"),
+                 F.element_at(F.col("_prob"), pred + 1).alias(prefix + "confidence")]
         if self.is_binary:
-            extra.append(F.col("_prob").getItem(1).alias("p1"))
+            extra.append(F.col("_prob").getItem(1).alias(prefix + "p1"))
         else:
             labels = F.array(*[F.lit(c) for c in self.classes])
-            extra.append(F.element_at(labels, pred + 1).alias("predicted_class"))
-        return out.select(*cols, *extra)
+            extra.append(F.element_at(labels, pred + 1).alias(prefix + "predicted_class"))
+        return out.select(*[F.col(c) for c in df.columns], *extra)
+
+
+ROWS_PER_TRAINING_PARTITION = 20000
+
+
+def training_table(vectors: DataFrame) -> DataFrame:
+    """Cache feature rows in partitions sized to the row count.
+
+    Iterative fits run one distributed pass per iteration; with a handful of
+    rows per partition the pass is all task overhead, with millions of rows it
+    must still spread over the cluster.  About 20,000 rows per partition, at
+    most the default parallelism, balances the two.
+    """
+    n = vectors.count()
+    spark = vectors.sparkSession
+    wanted = max(1, min(spark.sparkContext.defaultParallelism,
+                        -(-n // ROWS_PER_TRAINING_PARTITION)))
+    if vectors.rdd.getNumPartitions() > wanted:
+        vectors = vectors.coalesce(wanted)
+    return vectors.cache()
+
+
+def fit_text_models(names: list[str], train: DataFrame, key: str, label_col: str = "label",
+                    multiclass: bool = False, settings: dict | None = None,
+                    featurizer: TfidfFeaturizer | None = None) -> dict:
+    """Fit one featurizer and several classifiers on one shared, cached feature table."""
+    unknown = [n for n in names if n not in MODEL_NAMES]
+    if unknown:
+        raise ValueError(f"unknown model name {unknown[0]!r}; expected one of {MODEL_NAMES}")
+    featurizer = featurizer or TfidfFeaturizer()
+    features = featurizer.fit(train, key)
+    if multiclass:
+        indexer = StringIndexer(inputCol=label_col, outputCol="label_index",
+                                stringOrderType="alphabetAsc").fit(train)
+        classes = list(indexer.labels)
+        indexed = indexer.transform(train)
+    else:
+        classes = ["0", "1"]
+        indexed = train.withColumn("label_index", F.col(label_col).cast("double"))
+    vectors = training_table(features.transform(indexed).select(key, "features", "label_index"))
+    models = {}
+    try:
+        for name in names:
+            stages = fit_classifier(name, vectors, len(classes), key, settings)
+            if multiclass:
+                stages = stages + [IndexToString(inputCol="prediction", outputCol="predicted_label",
+                                                 labels=classes)]
+            models[name] = TextModel(PipelineModel(stages=list(features.stages) + stages), classes)
+    finally:
+        vectors.unpersist()
+    return models
 
 
 def fit_text_model(name: str, train: DataFrame, key: str, label_col: str = "label",
@@ -318,7 +375,7 @@ def fit_text_model(name: str, train: DataFrame, key: str, label_col: str = "labe
     else:
         classes = ["0", "1"]
         indexed = train.withColumn("label_index", F.col(label_col).cast("double"))
-    vectors = features.transform(indexed).select(key, "features", "label_index").cache()
+    vectors = training_table(features.transform(indexed).select(key, "features", "label_index"))
     try:
         stages = fit_classifier(name, vectors, len(classes), key, settings)
     finally:

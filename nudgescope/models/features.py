@@ -63,7 +63,8 @@ def with_terms(df: DataFrame, text_col: str = "text",
 def term_counts(df: DataFrame, key: str, text_col: str = "text",
                 stop_words: list[str] | None = None) -> DataFrame:
     """Long form ``(key, term, n)``: how often each term occurs in each row."""
-    terms = with_terms(df.select(key, text_col), text_col, stop_words)
+    cols = [key] if key == text_col else [key, text_col]
+    terms = with_terms(df.select(*cols), text_col, stop_words)
     return (terms.select(key, F.explode("_terms").alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("n")))
 

@@ -48,22 +48,19 @@ def wrap_chunks(chunks: Column, max_chars: int = MAX_CHARS, min_chars: int = MIN
 
 
 def dedup_ignore_case(values: Column) -> Column:
-    """Drop values that repeat an earlier one ignoring case; keep first spelling and order."""
+    """Drop values that repeat an earlier one ignoring case; keep first spelling and order.
+
+    ``values`` should be a stored column (not a long expression): the lambda
+    reads it once per element.
+    """
     lowered = F.transform(values, lambda v: F.lower(v))
     return F.filter(values, lambda v, i: F.array_position(lowered, F.lower(v)) == i + 1)
 
 
-def page_snippet_array(text: Column, min_chars: int = MIN_CHARS, max_chars: int = MAX_CHARS) -> Column:
-    """The ordered unique snippets of one page's body text."""
-    return dedup_ignore_case(wrap_chunks(sentence_chunks(text, min_chars), max_chars, min_chars))
-
-
-def line_snippet_array(text: Column, min_chars: int = LINE_MIN_CHARS,
-                       max_chars: int = MAX_CHARS) -> Column:
-    """One cleaned snippet per text line within the bounds, deduplicated ignoring case."""
+def line_array(text: Column, min_chars: int = LINE_MIN_CHARS, max_chars: int = MAX_CHARS) -> Column:
+    """One cleaned snippet per text line within the bounds, in order (repeats kept)."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), LINE_BREAKS), lambda x: clean(x))
-    kept = F.filter(lines, lambda x: F.length(x).between(min_chars, max_chars))
-    return dedup_ignore_case(kept)
+    return F.filter(lines, lambda x: F.length(x).between(min_chars, max_chars))
 
 
 def explode_positions(df: DataFrame, array_col: str, value_name: str,
