@@ -23,6 +23,7 @@ the alphabetically first category.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -95,18 +96,25 @@ class ScoreCalibration(Transformer, DefaultParamsReadable, DefaultParamsWritable
             total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
             prob = F.transform(exps, lambda x: x / total)
         elif mode == "platt":
+            # rawCols holds one column per (fold, class) in that order ("" when the
+            # fold has no model for the class); binary models list class 1 only.
             a = self.getOrDefault(self.slopes)
             b = self.getOrDefault(self.intercepts)
+            per_class = 1 if k == 2 else k
+            n_folds = len(cols) // per_class
             per_fold = []
-            for f, c in enumerate(cols):
-                margins = vector_to_array(F.col(c))
+            for f in range(n_folds):
+                qs = []
+                for j in range(per_class):
+                    c = cols[f * per_class + j]
+                    if not c:
+                        qs.append(F.lit(0.0))
+                        continue
+                    m = vector_to_array(F.col(c)).getItem(1)
+                    qs.append(1.0 / (1.0 + F.exp(m * a[f * per_class + j] + b[f * per_class + j])))
                 if k == 2:
-                    m = margins.getItem(1)
-                    p1 = 1.0 / (1.0 + F.exp(m * a[f * 2 + 1] + b[f * 2 + 1]))
-                    per_fold.append(F.array(1.0 - p1, p1))
+                    per_fold.append(F.array(1.0 - qs[0], qs[0]))
                 else:
-                    qs = [1.0 / (1.0 + F.exp(margins.getItem(j) * a[f * k + j] + b[f * k + j]))
-                          for j in range(k)]
                     q = F.array(*qs)
                     s = F.aggregate(q, F.lit(0.0), lambda acc, x: acc + x)
                     per_fold.append(F.transform(
@@ -184,47 +192,69 @@ def _fold_column(df: DataFrame, n_folds: int, key: str, class_col: str) -> DataF
 
 
 def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int = 5,
-                        reg_scale: float = 1.0) -> list:
+                        reg_scale: float = 1.0, max_iter: int = 100) -> list:
+    """Fold models of a one-vs-rest linear SVM, each with a Platt sigmoid per class.
+
+    A class absent from a fold's training rows has no model in that fold and
+    gets probability 0 there.  The per-class fits of a fold run as concurrent
+    Spark jobs.
+    """
     folded = _fold_column(train, n_folds, key, "label_index").cache()
+    binary = n_classes == 2
+    classes = [1] if binary else list(range(n_classes))
     try:
-        stages = []
-        held_out = None
+        present = {}
+        for r in folded.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n")).collect():
+            present.setdefault(int(r["fold"]), {})[int(r["label_index"])] = int(r["n"])
+        stages, raw_cols, held_out = [], [], None
         for f in range(n_folds):
             fit_rows = folded.where(F.col("fold") != f)
-            n_fit = fit_rows.count()
-            svc = LinearSVC(featuresCol="features", labelCol="label_index",
-                            regParam=reg_scale / max(n_fit, 1), standardization=False,
-                            maxIter=1000, tol=SOLVER_TOL)
-            raw_col = f"_svm_raw_{f}"
-            if n_classes == 2:
-                model = svc.fit(fit_rows)
-                model.setRawPredictionCol(raw_col).setPredictionCol(f"_svm_pred_{f}")
-            else:
-                ovr = OneVsRest(classifier=svc, featuresCol="features", labelCol="label_index",
-                                rawPredictionCol=raw_col, predictionCol=f"_svm_pred_{f}",
-                                parallelism=4)
-                model = ovr.fit(fit_rows)
-            stages.append(model)
-            scored = model.transform(folded.where(F.col("fold") == f))
-            margins = vector_to_array(F.col(raw_col))
-            classes = [1] if n_classes == 2 else list(range(n_classes))
-            part = scored.select(F.explode(F.array(*[
-                F.struct(F.lit(f * n_classes + c).alias("group"),
-                         margins.getItem(c).alias("margin"),
-                         (F.col("label_index") == c).cast("int").alias("target"))
-                for c in classes])).alias("s")).select("s.*")
-            held_out = part if held_out is None else held_out.unionByName(part)
-        params = _fit_sigmoids(held_out)
+            counts = {}
+            for g, per_class in present.items():
+                if g != f:
+                    for c, n in per_class.items():
+                        counts[c] = counts.get(c, 0) + n
+            n_fit = sum(counts.values())
+            todo = [c for c in classes if 0 < counts.get(c, 0) < n_fit]
+
+            def fit_one(c, fit_rows=fit_rows, n_fit=n_fit, f=f):
+                target = (F.col("label_index") == c).cast("double")
+                svc = LinearSVC(featuresCol="features", labelCol="_target",
+                                regParam=reg_scale / max(n_fit, 1), standardization=False,
+                                maxIter=max_iter, tol=SOLVER_TOL)
+                model = svc.fit(fit_rows.withColumn("_target", target))
+                model.setRawPredictionCol(f"_svm_raw_{f}_{c}").setPredictionCol(
+                    f"_svm_pred_{f}_{c}")
+                return c, model
+
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                fitted = dict(pool.map(fit_one, todo))
+            held = folded.where(F.col("fold") == f)
+            for c in classes:
+                if c in fitted:
+                    stages.append(fitted[c])
+                    raw_cols.append(f"_svm_raw_{f}_{c}")
+                    held = fitted[c].transform(held)
+                else:
+                    raw_cols.append("")
+            parts = [F.struct(F.lit(f * n_classes + c).alias("group"),
+                              vector_to_array(F.col(f"_svm_raw_{f}_{c}")).getItem(1).alias("margin"),
+                              (F.col("label_index") == c).cast("int").alias("target"))
+                     for c in classes if c in fitted]
+            if parts:
+                part = held.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+                held_out = part if held_out is None else held_out.unionByName(part)
+        params = _fit_sigmoids(held_out) if held_out is not None else {}
     finally:
         folded.unpersist()
     slopes, intercepts = [], []
     for f in range(n_folds):
-        for c in range(n_classes):
+        for c in classes:
             a, b = params.get(f * n_classes + c, (0.0, 0.0))
             slopes.append(a)
             intercepts.append(b)
-    stages.append(ScoreCalibration(mode="platt", rawCols=[f"_svm_raw_{f}" for f in range(n_folds)],
-                                   slopes=slopes, intercepts=intercepts, numClasses=n_classes))
+    stages.append(ScoreCalibration(mode="platt", rawCols=raw_cols, slopes=slopes,
+                                   intercepts=intercepts, numClasses=n_classes))
     return stages
 
 
@@ -260,7 +290,8 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
     if name == "Naive Bayes":
         return _fit_naive_bayes(train, n_classes)
     if name == "Linear SVM":
-        return _fit_calibrated_svm(train, n_classes, key, n_folds=s.get("svm_folds", 5))
+        return _fit_calibrated_svm(train, n_classes, key, n_folds=s.get("svm_folds", 5),
+                                   max_iter=s.get("svm_max_iter", 100))
     if name == "Decision Tree":
         dt = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                     maxDepth=s.get("tree_depth", 25), impurity="gini", seed=SEED)

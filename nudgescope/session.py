@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,17 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs write models, published tables and stream checkpoints below it, so it
     must be visible to every executor (HDFS, S3, a shared mount).  It is read
-    from the session and never invented here.
+    from the session; only a local-mode session without one gets a fresh
+    folder of its own.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's disk is the only one, so a fresh folder
+        # there is shared by every executor thread.
+        path = tempfile.mkdtemp(prefix="nudgescope-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
