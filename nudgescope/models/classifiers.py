@@ -52,6 +52,23 @@ SEED = 42
 SOLVER_TOL = 1e-4
 
 
+MAX_CONCURRENT_FITS = 8
+
+
+def run_concurrently(fn, items, max_workers: int = MAX_CONCURRENT_FITS) -> list:
+    """``[fn(x) for x in items]``, with the calls running in driver threads.
+
+    Each call submits its own Spark jobs; model fits over small feature tables
+    are chains of short jobs, so running independent fits side by side keeps
+    the executors busy instead of idling between one fit's iterations.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _argmax(prob: Column) -> Column:
     """Index of the first largest element of an array column, as a double."""
     return (F.array_position(prob, F.array_max(prob)) - 1).cast("double")
@@ -206,41 +223,43 @@ def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int
         present = {}
         for r in folded.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n")).collect():
             present.setdefault(int(r["fold"]), {})[int(r["label_index"])] = int(r["n"])
-        stages, raw_cols, held_out = [], [], None
+        todo = []
         for f in range(n_folds):
-            fit_rows = folded.where(F.col("fold") != f)
             counts = {}
             for g, per_class in present.items():
                 if g != f:
                     for c, n in per_class.items():
                         counts[c] = counts.get(c, 0) + n
             n_fit = sum(counts.values())
-            todo = [c for c in classes if 0 < counts.get(c, 0) < n_fit]
-
-            def fit_one(c, fit_rows=fit_rows, n_fit=n_fit, f=f):
-                target = (F.col("label_index") == c).cast("double")
-                svc = LinearSVC(featuresCol="features", labelCol="_target",
-                                regParam=reg_scale / max(n_fit, 1), standardization=False,
-                                maxIter=max_iter, tol=SOLVER_TOL)
-                model = svc.fit(fit_rows.withColumn("_target", target))
-                model.setRawPredictionCol(f"_svm_raw_{f}_{c}").setPredictionCol(
-                    f"_svm_pred_{f}_{c}")
-                return c, model
-
-            with ThreadPoolExecutor(max_workers=4) as pool:
-                fitted = dict(pool.map(fit_one, todo))
+            todo.extend((f, c, n_fit) for c in classes if 0 < counts.get(c, 0) < n_fit)
+
+        def fit_one(task):
+            f, c, n_fit = task
+            target = (F.col("label_index") == c).cast("double")
+            svc = LinearSVC(featuresCol="features", labelCol="_target",
+                            regParam=reg_scale / max(n_fit, 1), standardization=False,
+                            maxIter=max_iter, tol=SOLVER_TOL)
+            model = svc.fit(folded.where(F.col("fold") != f).withColumn("_target", target))
+            model.setRawPredictionCol(f"_svm_raw_{f}_{c}").setPredictionCol(f"_svm_pred_{f}_{c}")
+            return (f, c), model
+
+        # Every (fold, class) fit is independent: submit them together so the
+        # cluster runs their small iterative jobs side by side.
+        fitted = dict(run_concurrently(fit_one, todo))
+        stages, raw_cols, held_out = [], [], None
+        for f in range(n_folds):
             held = folded.where(F.col("fold") == f)
             for c in classes:
-                if c in fitted:
-                    stages.append(fitted[c])
+                if (f, c) in fitted:
+                    stages.append(fitted[(f, c)])
                     raw_cols.append(f"_svm_raw_{f}_{c}")
-                    held = fitted[c].transform(held)
+                    held = fitted[(f, c)].transform(held)
                 else:
                     raw_cols.append("")
             parts = [F.struct(F.lit(f * n_classes + c).alias("group"),
                               vector_to_array(F.col(f"_svm_raw_{f}_{c}")).getItem(1).alias("margin"),
                               (F.col("label_index") == c).cast("int").alias("target"))
-                     for c in classes if c in fitted]
+                     for c in classes if (f, c) in fitted]
             if parts:
                 part = held.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
                 held_out = part if held_out is None else held_out.unionByName(part)
@@ -377,14 +396,15 @@ def fit_text_models(names: list[str], train: DataFrame, key: str, label_col: str
         classes = ["0", "1"]
         indexed = train.withColumn("label_index", F.col(label_col).cast("double"))
     vectors = training_table(features.transform(indexed).select(key, "features", "label_index"))
-    models = {}
+    def fit_named(name):
+        stages = fit_classifier(name, vectors, len(classes), key, settings)
+        if multiclass:
+            stages = stages + [IndexToString(inputCol="prediction", outputCol="predicted_label",
+                                             labels=classes)]
+        return name, TextModel(PipelineModel(stages=list(features.stages) + stages), classes)
+
     try:
-        for name in names:
-            stages = fit_classifier(name, vectors, len(classes), key, settings)
-            if multiclass:
-                stages = stages + [IndexToString(inputCol="prediction", outputCol="predicted_label",
-                                                 labels=classes)]
-            models[name] = TextModel(PipelineModel(stages=list(features.stages) + stages), classes)
+        models = dict(run_concurrently(fit_named, names))
     finally:
         vectors.unpersist()
     return models

@@ -1,7 +1,181 @@
 """Independent SQL statements of what some jobs return, for DuckDB over the raw tables.
 
 Each statement reads the tables as views under their own names.  Tests run it
-and compare the result with the Spark job.
+and compare the result with the Spark job.  The statements are written from
+the definitions of the results, not from the Spark plans: DuckDB's regular
+expressions are RE2, so the white-space class is spelled out in full.
+"""
+
+# One run of white space as Python's str.split() sees it: ASCII white space,
+# the separators U+001C to U+001F, U+0085, no-break space and the other
+# Unicode spaces and line separators.
+_WS_RUN = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+")
+
+# Cell values that CSV exports use for a missing value.
+_NULL_TOKENS = "'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'NaN', 'nan', '<NA>', '#N/A'"
+
+
+def _clean(x: str) -> str:
+    return f"trim(regexp_replace(coalesce({x}, ''), '{_WS_RUN}', ' ', 'g'))"
+
+
+def _field(x: str) -> str:
+    return f"(CASE WHEN {_clean(x)} IN ({_NULL_TOKENS}) THEN '' ELSE {_clean(x)} END)"
+
+
+# Primary export: cleaned text, whole-number label, category and source tag.
+LOAD_LABELED_SQL = f"""
+SELECT line_no, t AS text, TRY_CAST(regexp_extract(l, '^[+-]?[0-9]+', 0) AS INTEGER) AS label,
+       c AS category, 'labeled_texts' AS source
+FROM (SELECT line_no, {_field("text")} AS t, {_field("label")} AS l,
+             {_field("pattern_category")} AS c FROM labeled_texts)
+WHERE t <> '' AND regexp_matches(l, '^[+-]?[0-9]+(\\.0*)?$')
+  AND TRY_CAST(regexp_extract(l, '^[+-]?[0-9]+', 0) AS INTEGER) IS NOT NULL
+"""
+
+# Category export: label 0 only for the exact negative category.
+LOAD_CATEGORIZED_SQL = f"""
+SELECT line_no, t AS text, CASE WHEN c = 'Not Dark Pattern' THEN 0 ELSE 1 END AS label,
+       c AS category, 'category_titles' AS source
+FROM (SELECT line_no, {_field("title")} AS t, {_field("category")} AS c FROM category_titles)
+WHERE t <> ''
+"""
+
+
+def _annotated(table: str, forced: bool) -> str:
+    label = "1" if forced else "CASE WHEN c = 'Not Dark Pattern' THEN 0 ELSE 1 END"
+    return f"""
+SELECT line_no, t AS text, {label} AS label, c AS category, '{table}' AS source,
+       pt AS pattern_type, pl AS page_location, df AS deceptive_flag
+FROM (SELECT line_no, {_field("pattern_string")} AS t, {_field("pattern_category")} AS c,
+             {_field("pattern_type")} AS pt, {_field("where_in_website")} AS pl,
+             {_field("deceptive")} AS df FROM {table})
+WHERE t <> ''
+"""
+
+
+# Annotated export with its three metadata columns.
+LOAD_ANNOTATED_SQL = _annotated("pattern_catalog", forced=False)
+
+# Deceptive strings: the annotated layout with every label forced to 1.
+LOAD_POSITIVES_SQL = _annotated("deceptive_strings", forced=True)
+
+# Numerically classified export; the class names the category.
+LOAD_CLASSIFIED_SQL = f"""
+SELECT line_no, t AS text, TRY_CAST(classification AS INTEGER) AS label,
+       CASE WHEN classification = 0 THEN 'Not Dark Pattern'
+            WHEN classification = 1 THEN 'Dark Pattern' END AS category,
+       'classified_strings' AS source
+FROM (SELECT line_no, {_field("pattern_string")} AS t, classification FROM classified_strings)
+WHERE t <> '' AND classification IS NOT NULL
+  AND CAST(classification AS VARCHAR) NOT IN ('nan', '-nan')
+"""
+
+# Every distinct submission with its white space cleaned.
+NORMALIZE_TEXT_SQL = f"""
+SELECT DISTINCT text_id, {_clean("text")} AS text FROM submitted_texts
+"""
+
+# Submissions that are non-empty once cleaned.
+DROP_EMPTY_TEXT_SQL = f"""
+SELECT DISTINCT text_id, {_clean("text")} AS text FROM submitted_texts
+WHERE {_clean("text")} <> ''
+"""
+
+# One row per exact text of the primary corpus: the row with the smallest line_no.
+DEDUP_FIRST_SQL = f"""
+SELECT line_no, text, label, category, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY text ORDER BY line_no) AS rn
+    FROM ({LOAD_LABELED_SQL}))
+WHERE rn = 1
+"""
+
+# The first 20 rows of each label of the primary corpus.
+HEAD_PER_CLASS_SQL = f"""
+SELECT line_no, text, label, category, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY label ORDER BY line_no) AS rn
+    FROM ({LOAD_LABELED_SQL}))
+WHERE rn <= 20
+"""
+
+# Rows per label name of the primary corpus, both classes always present.
+CLASS_BALANCE_SQL = f"""
+SELECT g.pos, g.label_name, CAST(count(c.label) AS BIGINT) AS n
+FROM (VALUES (1, 'Not Dark Pattern', 0), (2, 'Dark Pattern', 1)) AS g(pos, label_name, label)
+LEFT JOIN ({LOAD_LABELED_SQL}) AS c ON c.label = g.label
+GROUP BY g.pos, g.label_name
+"""
+
+# The three binary sources in precedence order.
+_BINARY_UNION = f"""
+SELECT 1 AS rk, line_no, text, label, category, source FROM ({LOAD_LABELED_SQL})
+UNION ALL
+SELECT 2, line_no, text, label, category, source FROM ({LOAD_POSITIVES_SQL})
+UNION ALL
+SELECT 3, line_no, text, label, category, source FROM ({LOAD_CLASSIFIED_SQL})
+"""
+
+# Merged binary sources, one row per exact text, the first row's fields plus the
+# sorted distinct sources.
+DEDUP_PROVENANCE_SQL = f"""
+WITH u AS ({_BINARY_UNION}),
+first AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text ORDER BY rk, line_no) AS rn
+                   FROM u) WHERE rn = 1),
+hist AS (
+    SELECT text, string_agg(DISTINCT source, '; ' ORDER BY source) AS sources,
+           CAST(count(*) AS BIGINT) AS n_rows
+    FROM u GROUP BY text)
+SELECT f.text, f.line_no, f.label, f.category, h.sources AS source, h.n_rows
+FROM first f JOIN hist h USING (text)
+"""
+
+# The expanded binary corpus: as above, with the first row's line number.
+EXPANDED_CORPUS_SQL = f"""
+SELECT text, label, category, source, line_no AS first_line_no FROM ({DEDUP_PROVENANCE_SQL})
+"""
+
+# Row counts per label and per source list of the expanded corpus.
+VALUE_COUNTS_SQL = f"""
+WITH e AS ({EXPANDED_CORPUS_SQL})
+SELECT 'label' AS "column", CAST(label AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS n
+FROM e WHERE label IS NOT NULL GROUP BY label
+UNION ALL
+SELECT 'source', source, CAST(count(*) AS BIGINT) FROM e WHERE source IS NOT NULL GROUP BY source
+"""
+
+# Category sources in precedence order, absent columns null; first row per text.
+CATEGORY_CORPUS_SQL = f"""
+WITH u AS (
+    SELECT 1 AS rk, line_no, text, label, category, source, CAST(NULL AS VARCHAR) AS pattern_type,
+           CAST(NULL AS VARCHAR) AS page_location, CAST(NULL AS VARCHAR) AS deceptive_flag
+    FROM ({LOAD_CATEGORIZED_SQL})
+    UNION ALL
+    SELECT 2, line_no, text, label, category, source, pattern_type, page_location, deceptive_flag
+    FROM ({LOAD_POSITIVES_SQL})
+    UNION ALL
+    SELECT 3, line_no, text, label, category, source, pattern_type, page_location, deceptive_flag
+    FROM ({LOAD_ANNOTATED_SQL}))
+SELECT text, label, category, source, pattern_type, page_location, deceptive_flag,
+       line_no AS first_line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY text ORDER BY rk, line_no) AS rn FROM u)
+WHERE rn = 1
+"""
+
+# Positive category rows, filtered after the dedup.
+POSITIVE_CATEGORIES_SQL = f"""
+SELECT * FROM ({CATEGORY_CORPUS_SQL})
+WHERE label = 1 AND category <> 'Not Dark Pattern'
+"""
+
+# Rows per category of the category corpus, all rows and positive rows only.
+CATEGORY_COUNTS_SQL = f"""
+WITH c AS ({CATEGORY_CORPUS_SQL})
+SELECT 'all' AS scope, category, CAST(count(*) AS BIGINT) AS n FROM c GROUP BY category
+UNION ALL
+SELECT 'dark', category, CAST(count(*) AS BIGINT) FROM c
+WHERE label = 1 AND category <> 'Not Dark Pattern' GROUP BY category
 """
 
 # Total cells, missing cells and percent missing of each raw binary export:
@@ -31,7 +205,8 @@ deceptive AS (
 classified AS (
     SELECT 'classified_strings' AS source, COUNT(*) * 2 AS cells,
            SUM((pattern_string IS NULL OR pattern_string IN (SELECT tok FROM tokens))::INT
-             + (classification IS NULL OR isnan(classification))::INT) AS missing
+             + (classification IS NULL
+                OR CAST(classification AS VARCHAR) IN ('nan', '-nan'))::INT) AS missing
     FROM classified_strings
 ),
 all_sources AS (

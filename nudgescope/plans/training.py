@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescope.functions.rules import pressure
-from nudgescope.models.classifiers import MODEL_NAMES, TextModel, fit_text_models, save_model
+from nudgescope.models.classifiers import (
+    MODEL_NAMES,
+    TextModel,
+    fit_text_models,
+    run_concurrently,
+    save_model,
+)
 from nudgescope.models.features import (
     TfidfFeaturizer,
     term_counts,
@@ -227,14 +233,19 @@ def fold_predictions(spark: SparkSession, data_dir: str, names: list[str],
     """Held-out predictions of every fold: features and models refitted on the other folds."""
     folded = _stored(spark, data_dir, "binary_folds", sampling.stratified_folds(
         binary_rows(spark, data_dir), "label", "line_no", k, SEED))
-    out = None
-    for f in range(k):
-        train = folded.where(F.col("fold") != f)
+
+    def fit_fold(f):
+        models = fit_text_models(names, folded.where(F.col("fold") != f), "line_no",
+                                 settings=settings)
         held = folded.where(F.col("fold") == f)
-        models = fit_text_models(names, train, "line_no", settings=settings)
-        for name in names:
-            part = _binary_predictions(models[name], held, name).withColumn("fold", F.lit(f))
-            out = part if out is None else out.unionByName(part)
+        return [_binary_predictions(models[name], held, name).withColumn("fold", F.lit(f))
+                for name in names]
+
+    # Folds are independent fits; their jobs run side by side.
+    parts = [p for fold in run_concurrently(fit_fold, range(k)) for p in fold]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
