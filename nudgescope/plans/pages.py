@@ -24,7 +24,7 @@ def one_per_page(df: DataFrame, key: str = "page_id") -> DataFrame:
 
 def body_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(page_id, url, text, status)`` with the body reading, one row per fetch."""
-    pages = read_pages(spark, data_dir)
+    pages = spread_pages(read_pages(spark, data_dir))
     text = pages.select("page_id", "url", H.body_text(F.col("html")).alias("text"))
     return one_per_page(text).withColumn("status", H.text_status(F.col("text")))
 
@@ -36,19 +36,19 @@ def page_body_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_flat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of visible text per stored page, with a status."""
-    pages = read_pages(spark, data_dir)
+    pages = spread_pages(read_pages(spark, data_dir))
     text = pages.select("page_id", H.flat_text(F.col("html")).alias("text"))
     return one_per_page(text).withColumn("status", H.text_status(F.col("text")))
 
 
 def page_node_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text nodes of each stored page, one per line."""
-    pages = read_pages(spark, data_dir)
+    pages = spread_pages(read_pages(spark, data_dir))
     return one_per_page(pages.select("page_id", H.node_text(F.col("html")).alias("text")))
 
 
 def _body_arrays(spark: SparkSession, data_dir: str, column) -> DataFrame:
-    pages = read_pages(spark, data_dir)
+    pages = spread_pages(read_pages(spark, data_dir))
     lines = H.body_text(F.col("html"))
     return one_per_page(pages.select("page_id", column(lines).alias("items")))
 
@@ -73,11 +73,31 @@ def dedup_snippets(spark: SparkSession, data_dir: str, min_chars: int = S.MIN_CH
     return page_snippets(spark, data_dir, min_chars, max_chars)
 
 
+def spread_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """Fetch rows spread over the cluster for the CPU-heavy HTML work.
+
+    A large page store already arrives in many more scan partitions than
+    there are cores, and is left alone (no shuffle of raw html).  A small one
+    can sit in a few parquet row groups, which would leave most cores idle
+    while the regex chains run; it is hash-partitioned on ``key`` instead, so
+    that the later fold of copies on ``key`` needs no second exchange.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, key)
+    return pages
+
+
 def snippet_table(pages: DataFrame, min_chars: int = S.MIN_CHARS,
                   max_chars: int = S.MAX_CHARS) -> DataFrame:
     """Raw fetch rows ``(page_id, url, html)`` to one row per fetch with its snippet array."""
-    text = H.body_text(F.col("html"))
-    per_row = pages.select("page_id", "url", H.text_status(text).alias("status"),
+    # The body text feeds both the status and the snippets; as a column of its
+    # own projection it is computed once (the optimizer does not inline a
+    # costly expression that is used twice).
+    texts = spread_pages(pages).select("page_id", "url",
+                                       H.body_text(F.col("html")).alias("_text"))
+    text = F.col("_text")
+    per_row = texts.select("page_id", "url", H.text_status(text).alias("status"),
                            S.wrap_chunks(S.sentence_chunks(text, min_chars), max_chars,
                                          min_chars).alias("snippets"))
     # The fold is a materialising barrier: the dedup lambda then reads a stored
@@ -102,7 +122,7 @@ def page_snippets(spark: SparkSession, data_dir: str, min_chars: int = S.MIN_CHA
 def line_snippets(spark: SparkSession, data_dir: str, min_chars: int = S.LINE_MIN_CHARS,
                   max_chars: int = S.MAX_CHARS) -> DataFrame:
     """One snippet per text line of each page within the bounds, deduplicated ignoring case."""
-    pages = read_pages(spark, data_dir)
+    pages = spread_pages(read_pages(spark, data_dir))
     arrays = pages.select("page_id", S.line_array(
         H.node_text(F.col("html")), min_chars, max_chars).alias("items"))
     folded = one_per_page(arrays).withColumn("items", S.dedup_ignore_case(F.col("items")))
