@@ -23,7 +23,14 @@ from nudgescope.functions import rules as R
 from nudgescope.models.classifiers import TextModel
 from nudgescope.operators.snippets import explode_positions
 from nudgescope.plans.pages import line_snippets, snippet_pages
-from nudgescope.plans.scoring import binary_model, category_model, type_label, with_category
+from nudgescope.models.classifiers import run_concurrently
+from nudgescope.plans.scoring import (
+    binary_model,
+    category_model,
+    scan_models,
+    type_label,
+    with_category,
+)
 from nudgescope.session import job_dir
 
 SCAN_THRESHOLD = 0.65
@@ -119,9 +126,10 @@ def scan(spark: SparkSession, data_dir: str, threshold: float = SCAN_THRESHOLD,
          limit: int = SCAN_LIMIT, out_dir: str | None = None) -> str:
     """Run the batch scan and publish ``flags`` and ``summary``; returns their folder."""
     out_dir = out_dir or job_dir(spark, data_dir, "published", "scan")
-    scorer = binary_model(spark, data_dir)
-    typer = category_model(spark, data_dir)
-    page_rows = _page_table(spark, data_dir)
+    # The page table and the two models are independent: build them side by
+    # side, so the HTML work fills the cores the short model jobs leave idle.
+    (scorer, typer), page_rows = run_concurrently(
+        lambda build: build(spark, data_dir), [scan_models, _page_table])
     scan_flags(page_rows, scorer, typer, threshold, limit).write.mode("overwrite").parquet(
         f"{out_dir}/flags")
     scan_summary_of(page_rows, flag_counts(page_rows, scorer, threshold), limit).write.mode(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescope.functions import rules as R
-from nudgescope.models.classifiers import MODEL_NAMES, TextModel, fit_text_models
+from nudgescope.models.classifiers import MODEL_NAMES, TextModel, fit_text_models, run_concurrently
 from nudgescope.models.store import get_or_train
 from nudgescope.plans import corpora as C
 from nudgescope.session import job_dir
@@ -45,6 +45,13 @@ def category_model(spark: SparkSession, data_dir: str) -> TextModel:
         multiclass=True)["Logistic Regression"])
 
 
+def scan_models(spark: SparkSession, data_dir: str) -> tuple[TextModel, TextModel]:
+    """The stored binary and category models, fitted side by side when absent."""
+    scorer, typer = run_concurrently(lambda load: load(spark, data_dir),
+                                     [binary_model, category_model])
+    return scorer, typer
+
+
 # Column helpers.
 
 def status_of(text: Column) -> Column:
@@ -188,9 +195,10 @@ def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = suppressed(scored_submissions(spark, data_dir))
+    scorer, typer = scan_models(spark, data_dir)
+    s = suppressed(scored_submissions(spark, data_dir, scorer))
     flagged = F.col("label") == 1
-    typed = with_category(s, category_model(spark, data_dir), flagged)
+    typed = with_category(s, typer, flagged)
     return typed.withColumn("type_label", F.when(F.col("status") == "ok", F.when(
         flagged, type_label(F.col("category"), F.col("category_confidence"), F.col("text")))
         .otherwise(F.lit(NOT_FLAGGED))))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgescope.plans.pages import snippet_table
 from nudgescope.plans.scan import SCAN_LIMIT, SCAN_THRESHOLD, scan_flags
-from nudgescope.plans.scoring import binary_model, category_model
+from nudgescope.plans.scoring import scan_models
 from nudgescope.session import job_dir
 from nudgescope.sources.exports import SCHEMAS
 
@@ -67,8 +67,7 @@ def scan_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     base = job_dir(spark, data_dir, "stream")
     out_dir = out_dir or f"{base}/flags"
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
-    scorer = binary_model(spark, data_dir)
-    typer = category_model(spark, data_dir)
+    scorer, typer = scan_models(spark, data_dir)
     query = start_scan_stream(spark, data_dir, out_dir, checkpoint_dir, scorer, typer,
                               file_glob="crawled_pages.parquet",
                               max_files_per_trigger=max_files_per_trigger)
