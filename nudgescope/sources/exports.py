@@ -76,6 +76,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_export_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True,
+                    order_col: str = "line_no") -> DataFrame:
+    """Read one export written as CSV with a header, typed like its parquet table.
+
+    Cells are read as text and cast with ``try_cast`` to the declared types,
+    so a malformed number becomes null instead of failing the job; null-like
+    tokens stay text and the loaders treat them as missing.  Quoted cells may
+    hold line breaks, which needs ``multi_line`` (a multi-line file is read by
+    one task; split large exports into several files).  When the file has no
+    ``order_col``, one is assigned at ingest from the file order
+    (``monotonically_increasing_id`` follows file and row order within a read),
+    before any shuffle can reorder rows.
+    """
+    schema = SCHEMAS[name]
+    raw = (spark.read.option("header", True).option("multiLine", multi_line)
+           .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    if order_col not in raw.columns:
+        raw = raw.withColumn(order_col, F.monotonically_increasing_id())
+    cols = []
+    for field in schema.fields:
+        if field.name in raw.columns:
+            c = F.col(field.name)
+            if field.dataType != T.StringType():
+                c = c.try_cast(field.dataType)
+            cols.append(c.alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def _label_from_category(category: Column) -> Column:
     return F.when(category == NEGATIVE_CATEGORY, F.lit(0)).otherwise(F.lit(1))
 
