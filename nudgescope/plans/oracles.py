@@ -216,3 +216,60 @@ SELECT source, CAST(cells AS BIGINT) AS cells, CAST(COALESCE(missing, 0) AS BIGI
        CASE WHEN cells = 0 THEN 0.0 ELSE 100.0 * COALESCE(missing, 0) / cells END AS pct
 FROM all_sources
 """
+
+# Words per primary-corpus text labelled 0 or 1 (its cleaned text is never empty).
+_WORDS = f"""
+SELECT label, len(string_split(text, ' ')) AS words
+FROM ({LOAD_LABELED_SQL}) WHERE label IN (0, 1)
+"""
+
+# 30 equal-width bins over the shared word-count range, both labels, zero bins included.
+LENGTH_HISTOGRAM_SQL = f"""
+WITH w AS ({_WORDS}),
+r AS (SELECT CAST(min(words) AS DOUBLE) AS lo, CAST(max(words) AS DOUBLE) AS hi,
+             (CAST(max(words) AS DOUBLE) - CAST(min(words) AS DOUBLE)) / 30 AS width FROM w),
+b AS (SELECT w.label,
+             CAST(CASE WHEN r.hi = r.lo THEN 1
+                       ELSE least(floor((w.words - r.lo) / r.width) + 1, 30) END AS INTEGER) AS bin
+      FROM w CROSS JOIN r),
+grid AS (SELECT l.label, CAST(g.bin AS INTEGER) AS bin
+         FROM (VALUES (0), (1)) AS l(label) CROSS JOIN range(1, 31) AS g(bin))
+SELECT grid.label, grid.bin, r.lo + (grid.bin - 1) * r.width AS bin_lo,
+       r.lo + grid.bin * r.width AS bin_hi, CAST(count(b.label) AS BIGINT) AS n
+FROM grid CROSS JOIN r LEFT JOIN b ON b.label = grid.label AND b.bin = grid.bin
+GROUP BY grid.label, grid.bin, r.lo, r.width
+"""
+
+# The 98th percentile of words per text (linear interpolation) and the display cutoff.
+LENGTH_CUTOFF_SQL = f"""
+SELECT CAST(quantile_cont(words, 0.98) AS DOUBLE) AS p98,
+       CAST(least(60, quantile_cont(words, 0.98)) AS DOUBLE) AS cutoff
+FROM ({_WORDS})
+"""
+
+# Usable rows of each binary source and the unique texts after merging.
+SOURCE_CONTRIBUTION_SQL = f"""
+SELECT 1 AS pos, 'labeled_texts' AS source, CAST(count(*) AS BIGINT) AS n FROM ({LOAD_LABELED_SQL})
+UNION ALL SELECT 2, 'deceptive_strings', CAST(count(*) AS BIGINT) FROM ({LOAD_POSITIVES_SQL})
+UNION ALL SELECT 3, 'classified_strings', CAST(count(*) AS BIGINT) FROM ({LOAD_CLASSIFIED_SQL})
+UNION ALL SELECT 4, 'expanded_unique', CAST(count(*) AS BIGINT) FROM ({EXPANDED_CORPUS_SQL})
+"""
+
+# The 20 most frequent simple words of positive rows; ties to the word seen first.
+TOP_WORDS_SQL = f"""
+WITH t AS (
+    SELECT line_no, regexp_extract_all(lower(text), '[a-z][a-z'']*') AS ws
+    FROM ({LOAD_LABELED_SQL}) WHERE label = 1),
+w AS (SELECT line_no, unnest(ws) AS word, generate_subscripts(ws, 1) AS pos FROM t),
+c AS (SELECT word, CAST(count(*) AS BIGINT) AS n, min(line_no) AS first_line
+      FROM w WHERE length(word) >= 3
+        AND word NOT IN ('and', 'are', 'for', 'from', 'our', 'the', 'this', 'with', 'you', 'your')
+      GROUP BY word),
+f AS (SELECT c.word, c.n, min(w.pos) AS first_pos
+      FROM c JOIN w ON w.word = c.word AND w.line_no = c.first_line GROUP BY c.word, c.n,
+      c.first_line)
+SELECT CAST(row_number() OVER (ORDER BY f.n DESC, c.first_line, f.first_pos) AS INTEGER) AS rank,
+       f.word, f.n
+FROM f JOIN c USING (word)
+QUALIFY rank <= 20
+"""
