@@ -238,9 +238,11 @@ def model_panel(spark: SparkSession, data_dir: str, apply_filters: bool = True)
     path = job_dir(spark, data_dir, "tables", "panel_base")
     base.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
+    # The five stored models are independent: load or fit them side by side.
+    models = run_concurrently(lambda name: binary_model(spark, data_dir, name), MODEL_NAMES)
     out = None
-    for name in MODEL_NAMES:
-        scored = binary_model(spark, data_dir, name).scores(stored)
+    for name, model in zip(MODEL_NAMES, models):
+        scored = model.scores(stored)
         raw = F.col("predicted")
         hit = (raw == 1) & F.col("rule_reason").isNotNull()
         if apply_filters:
