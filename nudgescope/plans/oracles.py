@@ -6,6 +6,8 @@ the definitions of the results, not from the Spark plans: DuckDB's regular
 expressions are RE2, so the white-space class is spelled out in full.
 """
 
+from nudgescope.functions.rules import PRESSURE
+
 # One run of white space as Python's str.split() sees it: ASCII white space,
 # the separators U+001C to U+001F, U+0085, no-break space and the other
 # Unicode spaces and line separators.
@@ -273,3 +275,48 @@ SELECT CAST(row_number() OVER (ORDER BY f.n DESC, c.first_line, f.first_pos) AS
 FROM f JOIN c USING (word)
 QUALIFY rank <= 20
 """
+
+# Pressure wording for RE2: the urgency and scarcity phrase lists, with a digit
+# meaning any Unicode decimal digit as in the Spark rule.  Texts are cleaned
+# first, so every gap between words is one space.
+_PRESSURE_RE2 = ("(?i)" + PRESSURE.replace(r"\d", r"\p{Nd}")).replace("'", "''")
+
+# Every distinct submission tagged by the pressure rule on its cleaned text.
+TAG_PRESSURE_SQL = f"""
+SELECT DISTINCT text_id, {_clean("text")} AS text,
+       ({_clean("text")} <> '' AND regexp_matches({_clean("text")}, '{_PRESSURE_RE2}')) AS flag
+FROM submitted_texts
+"""
+
+# The pressure rule as a predictor of the primary corpus labels.
+_RULE_PREDICTIONS = f"""
+SELECT label, CASE WHEN regexp_matches(text, '{_PRESSURE_RE2}') THEN 1 ELSE 0 END AS predicted
+FROM ({LOAD_LABELED_SQL}) WHERE label IN (0, 1)
+"""
+
+# Accuracy, and precision, recall and F1 of class 1; a zero denominator gives 0.
+BINARY_METRICS_SQL = f"""
+WITH c AS (
+    SELECT CAST(count(*) AS DOUBLE) AS n,
+           CAST(count(*) FILTER (WHERE label = 1 AND predicted = 1) AS DOUBLE) AS tp,
+           CAST(count(*) FILTER (WHERE label = 0 AND predicted = 1) AS DOUBLE) AS fp,
+           CAST(count(*) FILTER (WHERE label = 1 AND predicted = 0) AS DOUBLE) AS fn,
+           CAST(count(*) FILTER (WHERE label = 0 AND predicted = 0) AS DOUBLE) AS tn
+    FROM ({_RULE_PREDICTIONS})),
+m AS (
+    SELECT n, tp, tn,
+           CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p,
+           CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r
+    FROM c)
+SELECT CAST(n AS BIGINT) AS n_rows, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS accuracy,
+       p AS precision, r AS recall, CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f1
+FROM m
+"""
+
+# Two-by-two confusion counts of the pressure rule, zero cells included.
+CONFUSION_BINARY_SQL = f"""
+SELECT g.actual, g.predicted, CAST(count(p.label) AS BIGINT) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS g(actual, predicted)
+LEFT JOIN ({_RULE_PREDICTIONS}) AS p ON p.label = g.actual AND p.predicted = g.predicted
+GROUP BY g.actual, g.predicted
+"""
