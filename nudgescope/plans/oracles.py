@@ -6,7 +6,7 @@ the definitions of the results, not from the Spark plans: DuckDB's regular
 expressions are RE2, so the white-space class is spelled out in full.
 """
 
-from nudgescope.functions.rules import PRESSURE
+from nudgescope.functions.rules import PRESSURE, PRICE, TYPE_RULES, UNCLEAR_TYPE
 
 # One run of white space as Python's str.split() sees it: ASCII white space,
 # the separators U+001C to U+001F, U+0085, no-break space and the other
@@ -320,3 +320,26 @@ FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS g(actual, predicted)
 LEFT JOIN ({_RULE_PREDICTIONS}) AS p ON p.label = g.actual AND p.predicted = g.predicted
 GROUP BY g.actual, g.predicted
 """
+
+
+def _re2(pattern: str) -> str:
+    """A rule pattern for RE2 inside a SQL literal: any case, Unicode digits."""
+    return ("(?i)" + pattern.replace(r"\d", r"\p{Nd}")).replace("'", "''")
+
+
+# Plain prices and discounts without pressure wording, on cleaned submissions.
+TAG_PLAIN_PRICE_SQL = f"""
+SELECT DISTINCT text_id, t AS text,
+       (t <> '' AND regexp_matches(t, '{_re2(PRICE)}')
+        AND NOT regexp_matches(t, '{_PRESSURE_RE2}')) AS flag
+FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
+"""
+
+# Every matching manipulation type in the fixed order, or the unclear marker.
+TAG_RULE_TYPE_SQL = f"""
+SELECT DISTINCT text_id, t AS text,
+       coalesce(nullif(concat_ws(' + ', {", ".join(
+           f"CASE WHEN regexp_matches(t, '{_re2(p)}') THEN '{n}' END" for n, p in TYPE_RULES)}),
+           ''), '{UNCLEAR_TYPE}') AS rule_type
+FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
+"""
