@@ -6,7 +6,19 @@ the definitions of the results, not from the Spark plans: DuckDB's regular
 expressions are RE2, so the white-space class is spelled out in full.
 """
 
-from nudgescope.functions.rules import PRESSURE, PRICE, TYPE_RULES, UNCLEAR_TYPE
+from nudgescope.functions.rules import (
+    AVAILABILITY,
+    COMPARISON,
+    COURSE_META,
+    ORDER_STATUS,
+    PATTERN_CUE,
+    PRESSURE,
+    PRICE,
+    REPORTING,
+    REVIEW_META,
+    TYPE_RULES,
+    UNCLEAR_TYPE,
+)
 
 # One run of white space as Python's str.split() sees it: ASCII white space,
 # the separators U+001C to U+001F, U+0085, no-break space and the other
@@ -343,3 +355,41 @@ SELECT DISTINCT text_id, t AS text,
            ''), '{UNCLEAR_TYPE}') AS rule_type
 FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
 """
+
+
+def _guarded_tag(pattern_sql: str) -> str:
+    return f"""
+SELECT DISTINCT text_id, t AS text,
+       (t <> '' AND ({pattern_sql}) AND NOT regexp_matches(t, '{_PRESSURE_RE2}')) AS flag
+FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
+"""
+
+
+def _found(pattern: str) -> str:
+    return f"regexp_matches(t, '{_re2(pattern)}')"
+
+
+# Guarded context rules on cleaned submissions: found and no pressure wording.
+TAG_COMPARISON_SQL = _guarded_tag(_found(COMPARISON))
+TAG_REVIEW_META_SQL = _guarded_tag(_found(REVIEW_META))
+TAG_COURSE_META_SQL = _guarded_tag(_found(COURSE_META))
+TAG_ORDER_STATUS_SQL = _guarded_tag(_found(ORDER_STATUS))
+TAG_AVAILABILITY_SQL = _guarded_tag(_found(AVAILABILITY))
+
+# Reporting language plus a design cue or pressure wording; not guarded.
+_EDUCATIONAL = (f"({_found(REPORTING)} AND ({_found(PATTERN_CUE)} "
+                f"OR regexp_matches(t, '{_PRESSURE_RE2}')))")
+TAG_EDUCATIONAL_SQL = f"""
+SELECT DISTINCT text_id, t AS text, (t <> '' AND {_EDUCATIONAL}) AS flag
+FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
+"""
+
+# Any benign-context rule.
+TAG_BENIGN_SQL = f"""
+SELECT DISTINCT text_id, t AS text,
+       (t <> '' AND ((NOT regexp_matches(t, '{_PRESSURE_RE2}') AND (
+            {_found(COMPARISON)} OR {_found(REVIEW_META)} OR {_found(COURSE_META)}
+            OR {_found(ORDER_STATUS)} OR {_found(AVAILABILITY)}))
+        OR {_EDUCATIONAL})) AS flag
+FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
+"""
