@@ -8,14 +8,20 @@ expressions are RE2, so the white-space class is spelled out in full.
 
 from nudgescope.functions.rules import (
     AVAILABILITY,
+    BARE_COUNTER,
     COMPARISON,
+    CONTENT_TITLE,
     COURSE_META,
+    LEFT_WORD,
     ORDER_STATUS,
     PATTERN_CUE,
     PRESSURE,
     PRICE,
+    PRODUCT_CATALOG,
+    PRODUCT_SPEC,
     REPORTING,
     REVIEW_META,
+    TESTIMONIAL,
     TYPE_RULES,
     UNCLEAR_TYPE,
 )
@@ -393,3 +399,24 @@ SELECT DISTINCT text_id, t AS text,
         OR {_EDUCATIONAL})) AS flag
 FROM (SELECT text_id, {_clean("text")} AS t FROM submitted_texts)
 """
+
+# Specification wording plus a catalog word or six or more digits; guarded.
+_PRODUCT_SPEC = (f"({_found(PRODUCT_SPEC)} AND ({_found(PRODUCT_CATALOG)} "
+                 r"OR length(regexp_replace(t, '\P{Nd}', '', 'g')) >= 6))")
+TAG_PRODUCT_SPEC_SQL = _guarded_tag(_PRODUCT_SPEC)
+
+# Short or context-free fragments; guarded.
+_WORD_COUNT = "len(string_split(t, ' '))"
+_LOW_CONTEXT = (f"({_WORD_COUNT} <= 3 OR {_found(BARE_COUNTER)} OR {_found(TESTIMONIAL)} "
+                f"OR ({_found(CONTENT_TITLE)} AND {_WORD_COUNT} <= 12) OR {_found(LEFT_WORD)})")
+TAG_LOW_CONTEXT_SQL = _guarded_tag(_LOW_CONTEXT)
+
+# The price, product and low-context rules and the type, side by side.
+RULE_AUDIT_SQL = f"""
+SELECT p.text_id, p.text, p.flag AS plain_price, s.flag AS product_spec, l.flag AS low_context,
+       r.rule_type
+FROM ({TAG_PLAIN_PRICE_SQL}) p
+JOIN ({TAG_PRODUCT_SPEC_SQL}) s USING (text_id)
+JOIN ({TAG_LOW_CONTEXT_SQL}) l USING (text_id)
+JOIN ({TAG_RULE_TYPE_SQL}) r USING (text_id)
+"""
