@@ -420,3 +420,40 @@ JOIN ({TAG_PRODUCT_SPEC_SQL}) s USING (text_id)
 JOIN ({TAG_LOW_CONTEXT_SQL}) l USING (text_id)
 JOIN ({TAG_RULE_TYPE_SQL}) r USING (text_id)
 """
+
+# Check of the expanded binary corpus: the first failing check, and the counts behind it.
+VALIDATE_BINARY_SQL = f"""
+WITH c AS (
+    SELECT CAST(count(*) AS BIGINT) AS n_rows,
+           CAST(count(*) FILTER (WHERE text IS NULL OR text = '') AS BIGINT) AS n_empty,
+           CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_label_0,
+           CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_label_1,
+           CAST(count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) AS BIGINT)
+               AS n_other_label
+    FROM ({EXPANDED_CORPUS_SQL})),
+f AS (
+    SELECT *, CASE WHEN n_empty > 0 THEN 'empty_text'
+                   WHEN NOT (n_label_0 > 0 AND n_label_1 > 0 AND n_other_label = 0) THEN 'labels'
+              END AS failure
+    FROM c)
+SELECT failure IS NULL AS passed, failure, n_rows, n_empty, n_label_0, n_label_1, n_other_label
+FROM f
+"""
+
+# Check of the category training corpus.
+VALIDATE_CATEGORY_SQL = f"""
+WITH c AS (
+    SELECT CAST(count(*) AS BIGINT) AS n_rows,
+           CAST(count(*) FILTER (WHERE text IS NULL OR text = '') AS BIGINT) AS n_empty_text,
+           CAST(count(*) FILTER (WHERE category IS NULL OR category = '') AS BIGINT)
+               AS n_empty_category,
+           CAST(count(DISTINCT category) FILTER (WHERE category <> '') AS BIGINT) AS n_categories
+    FROM ({POSITIVE_CATEGORIES_SQL})),
+f AS (
+    SELECT *, CASE WHEN n_empty_text > 0 THEN 'empty_text'
+                   WHEN n_empty_category > 0 THEN 'empty_category'
+                   WHEN n_categories < 2 THEN 'too_few_categories' END AS failure
+    FROM c)
+SELECT failure IS NULL AS passed, failure, n_rows, n_empty_text, n_empty_category, n_categories
+FROM f
+"""
