@@ -457,3 +457,30 @@ f AS (
 SELECT failure IS NULL AS passed, failure, n_rows, n_empty_text, n_empty_category, n_categories
 FROM f
 """
+
+# Primary rows labelled 0 or 1, ranked within their label by the seeded md5 order.
+_SEEDED_RANK = f"""
+SELECT line_no, label,
+       row_number() OVER (PARTITION BY label
+                          ORDER BY md5('42:' || CAST(line_no AS VARCHAR)), line_no) - 1 AS rk
+FROM ({LOAD_LABELED_SQL}) WHERE label IN (0, 1)
+"""
+
+# Seeded 80/20 split: ceil(n / 5) test rows shared among labels by largest remainder
+# (remainder ties to the smaller label); the first rows of each label's order are test rows.
+STRATIFIED_SPLIT_SQL = f"""
+WITH r AS ({_SEEDED_RANK}),
+cc AS (SELECT label, count(*) AS n, count(*) // 5 AS base, count(*) % 5 AS rem FROM r GROUP BY label),
+extra AS (SELECT ((SELECT sum(n) FROM cc) + 4) // 5 - (SELECT sum(base) FROM cc) AS k),
+quota AS (
+    SELECT label, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, label) <= (SELECT k FROM extra)
+                              THEN 1 ELSE 0 END AS q
+    FROM cc)
+SELECT r.line_no, r.label, CASE WHEN r.rk < quota.q THEN 'test' ELSE 'train' END AS split
+FROM r JOIN quota USING (label)
+"""
+
+# Five label-balanced folds: each label's seeded order dealt round-robin.
+STRATIFIED_FOLDS_SQL = f"""
+SELECT line_no, label, CAST(rk % 5 AS INTEGER) AS fold FROM ({_SEEDED_RANK})
+"""
