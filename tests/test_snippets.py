@@ -46,7 +46,7 @@ def test_sentence_chunks(spark):
     assert got == [["Only 3 left in stock.", "Another line here?"], []]
 
 
-def _reference_wrap(chunk: str, width: int, min_chars: int) -> list[str]:
+def _textwrap_pieces(chunk: str, width: int, min_chars: int) -> list[str]:
     if len(chunk) <= width:
         pieces = [chunk]
     else:
@@ -65,7 +65,7 @@ def test_wrap_matches_textwrap(spark):
     df = spark.createDataFrame([(i, [c]) for i, c in enumerate(chunks)], "i int, c array<string>")
     got = [r["o"] for r in df.select("i", S.wrap_chunks(F.col("c")).alias("o"))
            .orderBy("i").collect()]
-    assert got == [_reference_wrap(c, S.MAX_CHARS, S.MIN_CHARS) for c in chunks]
+    assert got == [_textwrap_pieces(c, S.MAX_CHARS, S.MIN_CHARS) for c in chunks]
 
 
 def test_dedup_ignore_case_keeps_first_spelling(spark):
