@@ -86,14 +86,14 @@ def host_failure_rates(measured: DataFrame, host: str) -> DataFrame:
 
 
 def judge(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Adds ``host_failure_rate`` and ``kept`` to the rows of ``measure``.
+    """Adds ``host``, ``host_failure_rate`` and ``kept`` to the rows of ``measure``.
 
     A document is kept unless it fails the base rules or its host's failure
     rate is above one half.
     """
     rates = host_failure_rates(measured, host).select("host", F.col("failure_rate").alias("host_failure_rate"))
-    judged = join_small(measured.withColumn("_host", F.col(f"doc.{host}")), rates, {"_host": "host"})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= MAX_HOST_FAILURE)).drop("_host")
+    judged = join_small(measured.withColumn("host", F.col(f"doc.{host}")), rates, "host")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= MAX_HOST_FAILURE))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

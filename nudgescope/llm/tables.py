@@ -22,17 +22,15 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def join_small(rows: DataFrame, small: DataFrame, keys: dict[str, str],
-               max_broadcast_rows: int = 200_000) -> DataFrame:
-    """Left-join an aggregated table to ``rows``, null keys matching null keys.
+def join_small(rows: DataFrame, small: DataFrame, *keys: str, max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Left-join an aggregated table to ``rows`` on equal ``keys``, null keys matching null keys.
 
     ``small`` is computed once and written to the checkpoint folder.  It is
     broadcast only if it has at most ``max_broadcast_rows`` rows; a larger one
-    is joined by a shuffle, whose skewed partitions Spark splits.  ``keys``
-    maps columns of ``rows`` to columns of ``small``, which are dropped.
+    is joined by a shuffle, whose skewed partitions Spark splits.
     """
-    small = small.checkpoint()
+    small = small.withColumnsRenamed({k: f"_small_{k}" for k in keys}).checkpoint()
     if small.count() <= max_broadcast_rows:
         small = F.broadcast(small)
-    on = functools.reduce(operator.and_, (rows[a].eqNullSafe(small[b]) for a, b in keys.items()))
-    return rows.join(small, on, "left").drop(*(small[b] for b in keys.values()))
+    on = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_small_{k}")) for k in keys))
+    return rows.join(small, on, "left").drop(*(f"_small_{k}" for k in keys))
