@@ -11,6 +11,7 @@ files.  Reading follows ``Content-Length`` and never searches payloads.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nudgescope.llm.tables import read_table
+from nudgescope.llm.tables import join_small, read_table
 
 VERSION = "WARC/1.1"
 RECORD_END = "\r\n\r\n"
@@ -30,11 +31,10 @@ RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, ta
 
 def base32_sha1(text: Column) -> Column:
     """SHA-1 of a text's UTF-8 bytes in upper-case base32, 32 characters."""
-    digest = F.sha1(text.cast("binary"))
-    # Ten hexadecimal digits are 40 bits: eight characters of five bits each.
-    group = lambda i: F.conv(F.substring(digest, 10 * i + 1, 10), 16, 10).cast("long")
-    letter = lambda g, k: F.substring(F.lit(BASE32), F.shiftright(g, 35 - 5 * k).bitwiseAND(31).cast("int") + 1, F.lit(1))
-    return F.concat(*[letter(group(i), k) for i in range(4) for k in range(8)])
+    # Ten hexadecimal digits are eight digits to base 32, which SQL writes as 0-9 and A-V.
+    group = lambda digest, i: F.lpad(F.conv(F.substring(digest, 10 * i + 1, 10), 16, 32), 8, "0")
+    digits = F.transform(F.array(F.sha1(text.cast("binary"))), lambda digest: F.concat(*[group(digest, i) for i in range(4)]))
+    return F.translate(digits[0], "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def _record(kind: str | Column, record_id: Column, content: Column, content_type: str, headers: dict[str, Column]) -> Column:
@@ -59,7 +59,7 @@ def find_originals(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     # Only payloads that more than one page has take part in the join.
     originals = digested.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
         F.min("page_id").alias("original_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return digested.join(originals, "payload_digest", "left").withColumn(
+    return join_small(digested, originals, "payload_digest").withColumn(
         "original_id", F.when(F.col("original_id") != F.col("page_id"), F.col("original_id")))
 
 
@@ -86,7 +86,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         _record("request", urn(True), F.lit("GET / HTTP/1.1\r\n\r\n"), "application/http; msgtype=request", linked),
         _record("metadata", urn(True), fields, "application/warc-fields", linked))
     (named.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
@@ -115,7 +115,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive in batch["content"]:
-                yield pd.DataFrame(list(parse_records(archive)), columns=columns)
+                yield pd.DataFrame(list(parse_records(gzip.decompress(archive))), columns=columns)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, RECORD_SCHEMA)
 
