@@ -6,7 +6,7 @@ bounded whatever a batch holds; a longer text is a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +52,13 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
+def hash_prefixes(codes: np.ndarray) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """Reads some bytes once and returns a function from starts and lengths to the hashes of these stretches."""
+    up, down = _powers_to(len(codes) + 1)
+    sums = np.concatenate((np.zeros(1, dtype=_U64), np.cumsum(_BYTE_VALUES[codes] * up[: len(codes)], dtype=_U64)))
+    return lambda starts, lengths: scramble((sums[starts + lengths] - sums[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """The words of a block of texts: where each stands in ``data``, and its hash.
@@ -94,9 +101,7 @@ def read_words(texts: list[bytes], word_bytes: np.ndarray, hashed: bool = True)
     offsets = np.searchsorted(starts, text_starts)
     hashes = np.empty(0, dtype=_U64)
     if hashed and len(starts):
-        up, down = _powers_to(len(codes) + 1)
-        sums = np.concatenate((np.zeros(1, dtype=_U64), np.cumsum(_BYTE_VALUES[codes] * up[: len(codes)], dtype=_U64)))
-        hashes = scramble((sums[ends] - sums[starts]) * down[starts])
+        hashes = hash_prefixes(codes)(starts, ends - starts)
     return Words(data, starts, ends, hashes, offsets, text_starts)
 
 
