@@ -9,14 +9,15 @@ lengthened as long as the demand for more shared shingles lowers the estimated
 number of texts to compare.
 
 Groups of copies are never expanded into pairs.  Texts with equal sets are one
-node.  Every node is first compared with one hub for each shingle it shares, which
-already connects groups of near copies.  Only texts that share a shingle and are
+node.  Every node is first compared with one hub, a node it shares many shingles with,
+which already connects most groups of near copies.  Only texts that share a shingle and are
 not connected by then are paired with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,41 +32,73 @@ from nudgescope.llm.tables import join_small, read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # Shingles counted at once in a task; those in three texts or more of a chunk are counted over the corpus.
-CHUNK_SHINGLES = 4_000_000
+CHUNK_SHINGLES = 1_500_000
 # The most frequent shingles go to every task, with the lowest count that keeps them below this many.
 MAX_FREQUENT = 4_000_000
 LEAST_FREQUENT = 32
 MAX_MATCHES = 12
 # What it costs to compare two texts, in postings read.
 COMPARE_COST = 50
+# The smallest sketch of a set has two to the power of this many bits.
+LEAST_SKETCH_BITS = 9
 
 
-def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """For each text the sorted hashes of its distinct shingles; a text of fewer words is one shingle, an empty one has none."""
+@dataclass
+class ShingleSets:
+    """The distinct shingles of some texts, as sorted hashes: those of text ``i`` are ``shingles[offsets[i]:offsets[i + 1]]``.
+
+    ``nodes[i]`` is a number for the set as a whole; texts with equal sets share it.
+    """
+
+    shingles: np.ndarray
+    offsets: np.ndarray
+    nodes: np.ndarray
+
+    def sketches(self) -> list[np.ndarray]:
+        """For each text, whether its set has an odd number of shingles in each of as many classes as it has shingles.
+
+        The number of classes is rounded up to a power of two.  Two sets
+        differ in at least as many shingles as their sketches differ in bits.
+        """
+        sizes = np.diff(self.offsets)
+        bits = 2 ** np.maximum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), LEAST_SKETCH_BITS)
+        ends = np.cumsum(bits)
+        classes = np.repeat(ends - bits, sizes) + (self.shingles & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(classes, minlength=ends[-1]) & 1
+        return np.split(np.packbits(odd.astype(bool)).view(np.int64), ends[:-1] // 64)
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[ShingleSets]:
+    """The shingle sets of texts, in blocks; a text of fewer words than a shingle is one shingle, an empty one has none."""
     for block in blocks(texts):
         words = read_words(block, SPACED_WORDS)
-        n_words = np.diff(words.offsets)[: len(block)]
+        n_words = np.diff(words.offsets)
         hashes, first = words.windows(SHINGLE_WORDS)
-        bounds = np.searchsorted(first, words.offsets)
-        short = {k: dict(zip(*reversed([x.tolist() for x in words.windows(k)]))) for k in range(1, SHINGLE_WORDS) if (n_words == k).any()}
-        for i, n in enumerate(n_words.tolist()):
-            if 0 < n < SHINGLE_WORDS:
-                yield np.array([short[n][int(words.offsets[i])]], dtype=np.uint64)
-            else:
-                yield np.unique(hashes[bounds[i] : bounds[i + 1]])
-
-
-def set_digest(shingles: np.ndarray) -> int:
-    """One number for a set of shingles, as a signed 64-bit integer."""
-    total = np.sum(scramble(shingles), dtype=np.uint64) + np.uint64(len(shingles))
-    return int(scramble(np.array([total], dtype=np.uint64)).view(np.int64)[0])
+        for k in range(1, SHINGLE_WORDS):
+            if (n_words == k).any():
+                whole, at = words.windows(k)
+                short = np.isin(at, words.offsets[:-1][n_words == k])
+                hashes, first = np.append(hashes, whole[short]), np.append(first, at[short])
+        order = np.argsort(first, kind="stable") if (n_words < SHINGLE_WORDS).any() else slice(None)
+        hashes, first = hashes[order], first[order]
+        offsets = np.searchsorted(first, words.offsets)
+        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            hashes[begin:end].sort()
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        new[offsets[offsets < len(hashes)]] = True
+        distinct = hashes[new]
+        offsets = np.append(0, np.cumsum(new))[offsets]
+        sums = np.append(np.uint64(0), np.cumsum(scramble(distinct), dtype=np.uint64))[offsets]
+        yield ShingleSets(distinct, offsets, scramble(sums[1:] - sums[:-1] + np.diff(offsets).astype(np.uint64)).view(np.int64))
 
 
 def _describe():
-    @F.pandas_udf("n_shingles long, node long")
+    @F.pandas_udf("n_shingles long, node long, sketch array<long>")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([(len(s), set_digest(s)) for s in shingle_sets(batch)], columns=["n_shingles", "node"])
+            yield pd.concat([pd.DataFrame({"n_shingles": np.diff(s.offsets), "node": s.nodes, "sketch": s.sketches()})
+                             for s in shingle_sets(batch)])
 
     return describe
 
@@ -74,25 +107,31 @@ def _count_in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingles that three or more different texts of a chunk have, with their number of texts."""
     seen: set[int] = set()
     chunk: list[np.ndarray] = []
-    size = 0
 
     def counted() -> pd.DataFrame:
         shingles, n = np.unique(np.concatenate(chunk), return_counts=True)
         return pd.DataFrame({"shingle": shingles[n > 2].view(np.int64), "n": n[n > 2]})
 
     for batch in batches:
-        for shingles in shingle_sets(batch["text"]):
-            if (digest := set_digest(shingles)) not in seen:
-                seen.add(digest)
-                chunk.append(shingles)
-                size += len(shingles)
-            if size > CHUNK_SHINGLES:
+        for sets in shingle_sets(batch["text"]):
+            chunk.append(sets.shingles[np.repeat(_first_seen(sets, seen), np.diff(sets.offsets))])
+            if sum(map(len, chunk)) > CHUNK_SHINGLES:
                 yield counted()
-                seen, chunk, size = set(), [], 0
+                seen, chunk = set(), []
     if chunk:
         yield counted()
 
 
+def _first_seen(sets: ShingleSets, seen: set[int]) -> np.ndarray:
+    """Which texts have a set that is not among the seen ones yet; adds them."""
+    new = np.zeros(len(sets.nodes), dtype=bool)
+    for i, node in enumerate(sets.nodes.tolist()):
+        if node not in seen:
+            seen.add(node)
+            new[i] = True
+    return new
+
+
 class Frequencies:
     """The frequent shingles and the number of texts that have them."""
 
@@ -112,49 +151,46 @@ class Frequencies:
         return counts
 
 
-def prefix(shingles: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray, int]:
-    """The shingles by which a text is looked up, and how many of them a similar text shares."""
+def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles by which a text is looked up, and how many of them a similar text shares.
+
+    ``counts`` has the number of texts with each shingle, 0 for those that are not frequent.
+    """
     least_shared = -(-SIMILAR_PERCENT * len(shingles) // 100)
     length = len(shingles) - least_shared + 1
-    counts = frequencies.of(shingles)
     if not counts.any():
         return shingles[:length], 1
     order = np.lexsort((shingles, counts))
-    ordered, postings = shingles[order], np.cumsum(counts[order])
+    postings = np.cumsum(counts[order])
     # A text that shares k shingles takes k postings, so at most postings / k texts are compared.
     matches = np.arange(1, min(MAX_MATCHES, least_shared) + 1)
     read = postings[length - 2 + matches]
     best = int(np.argmin(read + COMPARE_COST * read / matches))
-    return ordered[: length + best], best + 1
+    return shingles[order[: length + best]], best + 1
 
 
 def _look_up(frequencies: Broadcast):
+    """Each text's node under the shingles of its prefix; equal sets are taken once a task."""
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            rows: list[tuple[np.ndarray, int, int]] = []
-            size = 0
-            for shingles in shingle_sets(batch["text"]):
-                if len(shingles) and (digest := set_digest(shingles)) not in seen:
-                    seen.add(digest)
-                    keys, needed = prefix(shingles, frequencies.value)
-                    rows.append((keys, digest, needed))
-                    size += len(keys)
-                if size > CHUNK_SHINGLES // 8:
-                    yield _postings(rows)
-                    rows, size = [], 0
-            if rows:
-                yield _postings(rows)
+            for sets in shingle_sets(batch["text"]):
+                counts = frequencies.value.of(sets.shingles)
+                found = [(*prefix(sets.shingles[a:b], counts[a:b]), node) for a, b, node, new in zip(
+                    sets.offsets[:-1].tolist(), sets.offsets[1:].tolist(), sets.nodes.tolist(), _first_seen(sets, seen).tolist()) if new and a < b]
+                if found:
+                    keys, needed, nodes = zip(*found)
+                    lengths = list(map(len, keys))
+                    yield pd.DataFrame({"shingle": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes), lengths),
+                                        "needed": np.repeat(np.array(needed, dtype=np.int8), lengths)})
 
     return look_up
 
 
-def _postings(rows: list[tuple[np.ndarray, int, int]]) -> pd.DataFrame:
-    lengths = [len(keys) for keys, _, _ in rows]
-    return pd.DataFrame({
-        "shingle": np.concatenate([keys for keys, _, _ in rows]).view(np.int64),
-        "node": np.repeat(np.array([digest for _, digest, _ in rows], dtype=np.int64), lengths),
-        "needed": np.repeat(np.array([needed for _, _, needed in rows], dtype=np.int8), lengths)})
+def _list_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for sets in shingle_sets(batch["text"]):
+            yield pd.DataFrame({"node": sets.nodes, "shingles": np.split(sets.shingles.view(np.int64), sets.offsets[1:-1])})
 
 
 def _frequencies(docs: DataFrame) -> Frequencies:
@@ -167,23 +203,24 @@ def _frequencies(docs: DataFrame) -> Frequencies:
     return Frequencies(table["shingle"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64))
 
 
-def _shingle_arrays():
-    @F.pandas_udf("node long, shingles array<long>")
-    def arrays(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(set_digest(s), s.view(np.int64)) for s in shingle_sets(texts)], columns=["node", "shingles"])
-
-    return arrays
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the pairs ``(a, b)`` of nodes whose sets are similar.
 
-
-def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Those of the pairs ``(a, b)`` of nodes whose sets are similar."""
-    pairs = pairs.checkpoint()
+    Sizes and sketches rule out most pairs before any set is fetched.
+    """
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    # Sets of similar size have sketches of one length, or one is twice as long and is folded.
+    fold = lambda x, y: F.when(F.size(x) > F.size(y), F.zip_with(
+        F.slice(x, 1, F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+    n_bits = F.aggregate(F.zip_with(fold("sketch_a", "sketch_b"), fold("sketch_b", "sketch_a"), lambda x, y: F.bit_count(
+        F.coalesce(x, F.lit(0)).bitwiseXOR(F.coalesce(y, F.lit(0))))), F.lit(0), lambda n, k: n + k)
+    most_apart = (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(
+        (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")) & (n_bits <= most_apart)).select("a", "b").checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    # One text for each node.
-    texts = members.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).select(
-        "doc.doc_id", "doc.text_hash", F.lit(True).alias("wanted"))
+    texts = nodes.join(wanted, "node").select("doc.doc_id", "doc.text_hash", F.lit(True).alias("wanted"))
     found = join_small(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), texts, "doc_id", "text_hash").where("wanted")
-    sets = found.select(_shingle_arrays()(F.col("text")).alias("set")).select("set.*").dropDuplicates(["node"])
+    sets = found.select("text").mapInPandas(_list_sets, "node long, shingles array<long>").dropDuplicates(["node"])
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -202,14 +239,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     members = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _describe()(F.col("text")).alias("set")).select(
         "doc_id", "text_hash", "set.*").checkpoint()
+    # One text stands for all with the same set.
+    nodes = members.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+                                        F.min(F.struct("doc_id", "text_hash")).alias("doc"))
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs))
     postings = docs.select("text").mapInPandas(_look_up(frequencies), "shingle long, node long, needed byte")
     same = Window.partitionBy("shingle")
     shared = postings.withColumns({"hub": F.min("node").over(same), "last": F.max("node").over(same)}).where(
         "hub != last").drop("last").distinct().checkpoint()
 
-    hubs = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(hubs, docs, members)
+    # Each node's hub is the one it shares the most shingles with; other pairs follow below where they are needed.
+    met_hubs = shared.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    hubs = met_hubs.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("a")).select("a", F.col("node").alias("b"))
+    links = _linked(hubs, docs, nodes)
     groups = connected_components(links)
 
     # Nodes that share a shingle and are not in one group yet.
@@ -223,10 +265,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("hub_component")) | (F.col("a") < F.col("node"))))
     rest = met.groupBy(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("needed_a", "needed")).alias("needed")).where("n >= needed").select("a", "b")
-    more = _linked(rest.join(hubs, ["a", "b"], "left_anti"), docs, members)
+    more = _linked(rest.join(hubs, ["a", "b"], "left_anti"), docs, nodes)
 
     groups = connected_components(links.union(more)).withColumnRenamed("component", "group")
-    named = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    named = members.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     return join_small(named, least.drop("n"), "group").select(
         "doc_id", "text_hash", "n_shingles",

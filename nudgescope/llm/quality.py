@@ -89,8 +89,11 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """Adds ``host``, ``host_failure_rate`` and ``kept`` to the rows of ``measure``.
 
     A document is kept unless it fails the base rules or its host's failure
-    rate is above one half.
+    rate is above one half.  The rows are written to the checkpoint folder
+    first, so their figures are worked out once and a filter on the verdict
+    does not repeat them.
     """
+    measured = measured.checkpoint()
     rates = host_failure_rates(measured, host).select("host", F.col("failure_rate").alias("host_failure_rate"))
     judged = join_small(measured.withColumn("host", F.col(f"doc.{host}")), rates, "host")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= MAX_HOST_FAILURE))
@@ -99,9 +102,7 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and the verdict for every document.
 
-    The texts are read once: their figures, a few numbers a document, are
-    written to the checkpoint folder before hosts are judged.
+    The texts are read once and not kept.
     """
-    measured = measure(read_table(spark, data_dir, "documents")).withColumn(
-        "doc", F.struct("doc.doc_id", "doc.source")).checkpoint()
+    measured = measure(read_table(spark, data_dir, "documents")).withColumn("doc", F.struct("doc.doc_id", "doc.source"))
     return judge(measured).select("doc.doc_id", *METRICS, "base_failed", "kept", "host_failure_rate")

@@ -202,8 +202,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return _with_runs(docs).select(*[cut(F.col("doc.text"), F.col("runs")).alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of the rest."""
+def measure_repeats(docs: DataFrame) -> DataFrame:
+    """Per document its bytes, those removed, in how many pieces, and the SHA-256 of the others."""
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def measure(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         found = []
@@ -212,5 +212,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             found.append((len(kept) + n_removed, n_removed, n_spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    docs = _with_runs(read_table(spark, data_dir, "documents"))
-    return docs.select("doc.doc_id", measure(F.col("doc.text"), F.col("runs")).alias("found")).select("doc_id", "found.*")
+    return _with_runs(docs).select("doc.doc_id", measure(F.col("doc.text"), F.col("runs")).alias("found")).select("doc_id", "found.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    return measure_repeats(read_table(spark, data_dir, "documents"))

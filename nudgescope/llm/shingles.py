@@ -64,7 +64,6 @@ class Words:
     """The words of a block of texts: where each stands in ``data``, and its hash.
 
     ``offsets[i]`` is the first word of text ``i``; the last entry is the number of words.
-    ``text_starts[i]`` is where text ``i`` begins in ``data``.
     """
 
     data: bytes
@@ -72,7 +71,6 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     offsets: np.ndarray
-    text_starts: np.ndarray
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all windows of ``n`` words inside one text, and the first word of each."""
@@ -102,7 +100,7 @@ def read_words(texts: list[bytes], word_bytes: np.ndarray, hashed: bool = True)
     hashes = np.empty(0, dtype=_U64)
     if hashed and len(starts):
         hashes = hash_prefixes(codes)(starts, ends - starts)
-    return Words(data, starts, ends, hashes, offsets, text_starts)
+    return Words(data, starts, ends, hashes, offsets)
 
 
 def blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:

@@ -140,6 +140,21 @@ def _field(content: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(content, rf"(?m)^{name}: ([^\r\n]*)", 1), F.lit(""))
 
 
+def read_pages(captures: DataFrame) -> DataFrame:
+    """Per capture its page, the length and digest of the payload, and the page that a revisit refers to.
+
+    ``payload_intact`` tells of responses whether the payload has the digest its record states.
+    """
+    metadata, http = F.col("metadata.content"), F.col("response.content")
+    digest = F.substring_index("response.payload_digest", ":", -1)
+    payload = F.substring(http, F.instr(http, RECORD_END) + len(RECORD_END), F.length(http))
+    return captures.select(
+        _field(metadata, "page-id").cast("long").alias("page_id"), _field(metadata, "payload-length").cast("long").alias("payload_bytes"),
+        digest.alias("payload_digest"), F.col("response.record_type").alias("record_type"),
+        _field(metadata, "original-page-id").cast("long").alias("refers_to"),
+        F.when(F.col("response.record_type") == "response", base32_sha1(payload) == digest).alias("payload_intact"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages, reads the archives back and reports every capture.
 
@@ -147,14 +162,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{spark.sparkContext.getCheckpointDir()}/warc-{uuid.uuid4().hex}"
     write_archive(read_table(spark, data_dir, "pages"), path)
-    captures = assemble_captures(read_records(spark, path))
-    metadata = F.col("metadata.content")
-    payload = F.substring(F.col("response.content"), F.instr(F.col("response.content"), RECORD_END) + 4, F.length("response.content"))
-    return captures.select(
-        _field(metadata, "page-id").cast("long").alias("page_id"),
-        _field(metadata, "payload-length").cast("long").alias("payload_bytes"),
-        F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"),
-        _field(metadata, "original-page-id").cast("long").alias("refers_to"),
-        F.when(F.col("response.record_type") == "response", base32_sha1(payload) == F.substring_index("response.payload_digest", ":", -1))
-        .alias("payload_intact"))
+    return read_pages(assemble_captures(read_records(spark, path)))
