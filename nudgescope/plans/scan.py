@@ -31,7 +31,7 @@ from nudgescope.plans.scoring import (
     type_label,
     with_category,
 )
-from nudgescope.session import job_dir
+from nudgescope.session import run_dir
 
 SCAN_THRESHOLD = 0.65
 SCAN_LIMIT = 10
@@ -62,8 +62,8 @@ def kept_flags(snippets: DataFrame, model: TextModel, threshold: float | None =
 
 def _page_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snippet arrays per distinct fetch, written once to the shared work folder."""
-    path = job_dir(spark, data_dir, "tables", "scan_pages")
-    snippet_pages(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "tables", "scan_pages")
+    snippet_pages(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -125,7 +125,7 @@ def scan_summary_of(page_rows: DataFrame, counts: DataFrame, limit: int = SCAN_L
 def scan(spark: SparkSession, data_dir: str, threshold: float = SCAN_THRESHOLD,
          limit: int = SCAN_LIMIT, out_dir: str | None = None) -> str:
     """Run the batch scan and publish ``flags`` and ``summary``; returns their folder."""
-    out_dir = out_dir or job_dir(spark, data_dir, "published", "scan")
+    out_dir = out_dir or run_dir(spark, data_dir, "published", "scan")
     # The page table and the two models are independent: build them side by
     # side, so the HTML work fills the cores the short model jobs leave idle.
     (scorer, typer), page_rows = run_concurrently(

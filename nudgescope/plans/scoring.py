@@ -16,7 +16,7 @@ from nudgescope.functions import rules as R
 from nudgescope.models.classifiers import MODEL_NAMES, TextModel, fit_text_models, run_concurrently
 from nudgescope.models.store import get_or_train
 from nudgescope.plans import corpora as C
-from nudgescope.session import job_dir
+from nudgescope.session import job_dir, run_dir
 from nudgescope.sources.exports import binary_rows
 from nudgescope.sources.pages import read_submissions
 
@@ -213,7 +213,7 @@ def type_or_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score, suppress, band and type every submission; write the predictions table."""
-    out_dir = out_dir or job_dir(spark, data_dir, "published", "submission_checks")
+    out_dir = out_dir or run_dir(spark, data_dir, "published", "submission_checks")
     t = _checked(spark, data_dir)
     result = t.select(
         "text_id", "text", "status", "label", label_name(F.col("label")).alias("label_name"),
@@ -235,7 +235,7 @@ def model_panel(spark: SparkSession, data_dir: str, apply_filters: bool = True)
     base = with_category(with_p.withColumn("rule_reason", R.suppression_reason(
         F.col("text"), pressure_col=F.col("_pressure"))).drop("_pressure"),
         category_model(spark, data_dir))
-    path = job_dir(spark, data_dir, "tables", "panel_base")
+    path = run_dir(spark, data_dir, "tables", "panel_base")
     base.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     # The five stored models are independent: load or fit them side by side.

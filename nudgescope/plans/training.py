@@ -28,7 +28,7 @@ from nudgescope.models.features import (
 from nudgescope.operators import metrics as M
 from nudgescope.operators import sampling
 from nudgescope.plans import corpora as C
-from nudgescope.session import job_dir
+from nudgescope.session import job_dir, run_dir
 from nudgescope.sources.exports import binary_rows
 
 SEED = 42
@@ -109,8 +109,8 @@ def holdout_predictions(spark: SparkSession, data_dir: str, names: list[str] | N
 
 def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back (cuts lineage)."""
-    path = job_dir(spark, data_dir, "tables", name)
-    df.write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "tables", name)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

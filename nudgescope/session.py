@@ -4,46 +4,72 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by the setting ``spark.checkpoint.dir``.
 
     Jobs write models, published tables and stream checkpoints below it, so it
-    must be visible to every executor (HDFS, S3, a shared mount).  It is read
-    from the session; only a local-mode session without one gets a fresh
-    folder of its own.
+    must be visible to every executor (HDFS, S3, a shared mount).  The setting
+    itself is used, not the folder that Spark makes below it for one session,
+    so a later session finds what an earlier one stored.  Only a session on one
+    machine may go without; it gets a fresh folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path and spark.sparkContext.master.startswith("local"):
-        # In local mode the driver's disk is the only one, so a fresh folder
-        # there is shared by every executor thread.
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if not path and context.master.startswith("local") and not context.master.startswith("local-cluster"):
         path = tempfile.mkdtemp(prefix="nudgescope-")
-        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-def data_key(data_dir: str) -> str:
-    """A short stable name for a folder of input tables."""
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def _file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def data_key(spark: SparkSession, data_dir: str) -> str:
+    """A short name for a folder of input tables as it is now: other tables or contents give another name."""
+    hpath, fs = _file_system(spark, data_dir.rstrip("/"))
+    seen = [data_dir.rstrip("/")]
+    if fs.exists(hpath):
+        seen += sorted(f"{f.getPath().getName()} {f.getModificationTime()} {fs.getContentSummary(f.getPath()).getLength()}"
+                       for f in fs.listStatus(hpath))
+    return hashlib.sha1("\n".join(seen).encode("utf-8")).hexdigest()[:16]
 
 
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for one job's output over one input folder."""
-    return "/".join([work_dir(spark), "nudgescope", data_key(data_dir), *parts])
+    """The folder of a job's lasting output over one input folder."""
+    return "/".join([work_dir(spark), "nudgescope", data_key(spark, data_dir), *parts])
+
+
+def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder for what one run writes, so that results of earlier runs stay readable."""
+    return job_dir(spark, data_dir, *parts, uuid.uuid4().hex)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file."""
+    hpath, fs = _file_system(spark, path)
+    fs.create(hpath, True).close()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nudgescope.plans.pages import snippet_table
 from nudgescope.plans.scan import SCAN_LIMIT, SCAN_THRESHOLD, scan_flags
 from nudgescope.plans.scoring import scan_models
-from nudgescope.session import job_dir
+from nudgescope.session import is_folder, job_dir
 from nudgescope.sources.exports import SCHEMAS
 
 FLAG_COLUMNS = ["page_id", "url", "rank", "snippet", "confidence", "type_label"]
@@ -68,8 +68,10 @@ def scan_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     out_dir = out_dir or f"{base}/flags"
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
     scorer, typer = scan_models(spark, data_dir)
-    query = start_scan_stream(spark, data_dir, out_dir, checkpoint_dir, scorer, typer,
-                              file_glob="crawled_pages.parquet",
+    # The page store is one file or, as large tables are, a folder of files.
+    table = f"{data_dir.rstrip('/')}/crawled_pages.parquet"
+    files = (table, "*.parquet") if is_folder(spark, table) else (data_dir, "crawled_pages.parquet")
+    query = start_scan_stream(spark, files[0], out_dir, checkpoint_dir, scorer, typer, file_glob=files[1],
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_stream_flags(spark, out_dir)
