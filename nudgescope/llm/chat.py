@@ -118,7 +118,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
     # A turn's block is what stands between its opening control string and the next one.
     blocks = formatted.select("conv_id", "formatted", "loss_spans", F.slice(
-        F.split("formatted", r"<\|im_start\|>", -1), 2, 2**31 - 1).alias("blocks"))
+        F.split("formatted", r"<\|im_start\|>", -1), 2, 2**30).alias("blocks"))
     turns = F.transform("blocks", lambda b: F.struct(
         unescape(F.substring_index(b, ROLE_END, 1)).alias("role"),
         _plain(F.substring_index(F.substring_index(b, ROLE_END, -1), TURN_END, 1)).alias("text")))
