@@ -31,8 +31,11 @@ COMMENT_OR_RAW_TEXT = (
 # Markup declarations and processing instructions, such as <!DOCTYPE html>.
 DECLARATION = r"(?s)<[!?][^>]*>"
 
+# What a tag holds behind its name; quoted attribute values may contain '>'.
+IN_TAG = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?"
+
 # Any start or end tag.
-ANY_TAG = r"(?s)</?[A-Za-z][^>]*>"
+ANY_TAG = r"(?s)</?[A-Za-z]" + IN_TAG + ">"
 
 # Block-level tags that start a new line in the body reading.
 BODY_BLOCK_TAGS = [
@@ -65,20 +68,35 @@ NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 _NODE_SEP = "\u0000"
 
 
-def _drop_elements(c: Column, names: list[str], passes: int = 3) -> Column:
-    """Remove elements of the given names with their content.
+def _drop_elements(c: Column, names: list[str], gap: str) -> Column:
+    """Put ``gap`` in place of each element of the given names and its content.
 
-    Innermost elements go first, and a few passes unwrap nesting of the same
-    element, so text after an inner closing tag stays hidden.  An element that
-    is never closed hides everything after it.
+    Inside a hidden element, elements of the same name are counted, so it ends
+    with its own closing tag; one that is never closed hides everything after
+    it.  A tag that closes itself (``<svg/>``) hides nothing.  The head, whose
+    closing tag may be left out, also ends where the body starts.
     """
-    pattern = (
-        r"(?is)<(" + "|".join(names) + r")\b[^>]*>"
-        r"(?:(?!<\1\b).)*?(?:</\1\s*>|$)"
-    )
-    for _ in range(passes):
-        c = F.regexp_replace(c, pattern, "")
-    return c
+    tag = r"(?is)</?(?:" + "|".join([*names, *["body"] * ("head" in names)]) + r")(?![\w-])" + IN_TAG + ">"
+    # Each tag with the text behind it.
+    steps = F.zip_with(F.regexp_extract_all(c, F.lit(tag), F.lit(0)), F.slice(F.split(c, tag, -1), 2, 2**30),
+                       lambda t, text: F.struct(t.alias("tag"), text.alias("text"), F.lower(
+                           F.regexp_extract(t, r"(?i)^</?([a-z]+)", 1)).alias("name")))
+    start = F.struct(F.lit("").alias("hidden_by"), F.lit(0).alias("depth"), F.split(c, tag, 2)[0].alias("text"))
+
+    def step(seen: Column, s: Column) -> Column:
+        closes, alone = s["tag"].startswith("</"), s["tag"].endswith("/>")
+        in_body = (s["name"] == "body") & (seen["hidden_by"] == "head")
+        depth = (F.when(in_body, 0)
+                 .when(seen["depth"] == 0, F.when(closes | alone | (s["name"] == "body"), 0).otherwise(1))
+                 .when((s["name"] != seen["hidden_by"]) | alone, seen["depth"])
+                 .when(closes, seen["depth"] - 1).otherwise(seen["depth"] + 1))
+        # A body tag is no hidden element and stays for the steps that follow.
+        mark = F.when(s["name"] == "body", s["tag"]).otherwise(F.lit(gap))
+        return F.struct(
+            F.when(seen["depth"] == 0, s["name"]).otherwise(seen["hidden_by"]).alias("hidden_by"), depth.alias("depth"),
+            F.when(depth == 0, F.concat(seen["text"], mark, s["text"])).otherwise(seen["text"]).alias("text"))
+
+    return F.when(c.rlike(tag), F.aggregate(steps, start, step, lambda seen: seen["text"])).otherwise(c)
 
 
 def _code_point_to_string(code: Column) -> Column:
@@ -110,11 +128,13 @@ def decode_entities(c: Column) -> Column:
     return out
 
 
-def _without_hidden(html: Column, skipped: list[str]) -> Column:
+def _without_hidden(html: Column, skipped: list[str], gap: str = "") -> Column:
+    """The html without what no reader sees; ``gap`` stands where something was."""
     c = F.coalesce(html, F.lit(""))
-    c = F.regexp_replace(c, COMMENT_OR_RAW_TEXT, "")
-    c = _drop_elements(c, skipped)
-    return F.regexp_replace(c, DECLARATION, "")
+    c = F.regexp_replace(c, COMMENT_OR_RAW_TEXT, gap)
+    # Bound to a name, the text so far is worked out once.
+    c = F.transform(F.array(c), lambda x: _drop_elements(x, skipped, gap))[0]
+    return F.regexp_replace(c, DECLARATION, gap)
 
 
 def body_lines(html: Column) -> Column:
@@ -136,14 +156,14 @@ def body_text(html: Column) -> Column:
 def flat_text(html: Column, max_chars: int = FLAT_TEXT_MAX_CHARS) -> Column:
     """Text content on one cleaned line; every tag boundary becomes a space."""
     c = F.substring(F.coalesce(html, F.lit("")), 1, max_chars)
-    c = _without_hidden(c, FLAT_SKIPPED)
+    c = _without_hidden(c, FLAT_SKIPPED, " ")
     c = F.regexp_replace(c, ANY_TAG, " ")
     return clean(decode_entities(c))
 
 
 def node_text(html: Column) -> Column:
     """Every non-empty text node, stripped at both ends, one per line."""
-    c = _without_hidden(html, NODE_SKIPPED)
+    c = _without_hidden(html, NODE_SKIPPED, _NODE_SEP)
     c = decode_entities(F.regexp_replace(c, ANY_TAG, _NODE_SEP))
     nodes = F.transform(F.split(c, _NODE_SEP), lambda n: F.regexp_replace(n, EDGE_WHITESPACE, ""))
     return F.array_join(F.filter(nodes, lambda n: n != ""), "\n")
