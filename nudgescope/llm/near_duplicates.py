@@ -8,10 +8,15 @@ with frequent shingles in its prefix would meet many others, so its prefix is
 lengthened as long as the demand for more shared shingles lowers the estimated
 number of texts to compare.
 
+Where a shared shingle stands in the two sets bounds how many more they can
+share, so a text with many rare shingles of its own does not meet those it has only
+frequent ones in common with.
+
 Groups of copies are never expanded into pairs.  Texts with equal sets are one
-node.  Every node is first compared with one hub, a node it shares many shingles with,
-which already connects most groups of near copies.  Only texts that share a shingle and are
-not connected by then are paired with each other.
+node.  Among the nodes with a shingle, the one with the most common wording is its hub.
+Every node is first compared with its hubs, which already connects most groups of near
+copies.  Only texts that share a shingle and are not connected by then are paired with
+each other.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nudgescope.llm.components import connected_components
@@ -36,6 +41,8 @@ CHUNK_SHINGLES = 1_500_000
 # The most frequent shingles go to every task, with the lowest count that keeps them below this many.
 MAX_FREQUENT = 4_000_000
 LEAST_FREQUENT = 32
+# Every further shared shingle asked for loosens the bound on what follows it, so long sets are asked for more.
+SHINGLES_PER_MATCH = 50
 MAX_MATCHES = 12
 # What it costs to compare two texts, in postings read.
 COMPARE_COST = 50
@@ -152,7 +159,7 @@ class Frequencies:
 
 
 def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles by which a text is looked up, and how many of them a similar text shares.
+    """The shingles by which a text is looked up, rarest first, and how many of them a similar text shares.
 
     ``counts`` has the number of texts with each shingle, 0 for those that are not frequent.
     """
@@ -163,12 +170,44 @@ def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
     order = np.lexsort((shingles, counts))
     postings = np.cumsum(counts[order])
     # A text that shares k shingles takes k postings, so at most postings / k texts are compared.
-    matches = np.arange(1, min(MAX_MATCHES, least_shared) + 1)
+    matches = np.arange(1, min(MAX_MATCHES, 1 + len(shingles) // SHINGLES_PER_MATCH, least_shared) + 1)
     read = postings[length - 2 + matches]
     best = int(np.argmin(read + COMPARE_COST * read / matches))
     return shingles[order[: length + best]], best + 1
 
 
+def traits(n_shingles: int, length: int, needed: int, counts: np.ndarray) -> np.ndarray:
+    """What a text's postings say about it, one number for each of the ``length`` shingles of its prefix.
+
+    From the highest bits: how common its wording is (11 bits), ``needed``
+    (4), its number of shingles (24) and the largest set it can be similar to if
+    this is one of the first ``needed`` shingles they share (24).  Larger numbers
+    of shingles are cut to 24 bits, which rules out no pair.
+    """
+    common = min(int(100 * np.log1p(counts).mean()), 2**11 - 1)
+    most_shared = n_shingles - np.arange(length) + needed - 1
+    largest = (100 + SIMILAR_PERCENT) * most_shared // SIMILAR_PERCENT - n_shingles
+    most = 2**24 - 1
+    return (((common << 4 | needed) << 24 | min(n_shingles, most)) << 24) | np.clip(largest, 0, most)
+
+
+def _may_match(x: str, y: str) -> Column:
+    """Whether postings with these traits, under one shingle, can belong to similar sets."""
+    largest = lambda name: F.col(name).bitwiseAND(2**24 - 1)
+    size = lambda name: F.shiftright(name, 24).bitwiseAND(2**24 - 1)
+    return (largest(x) >= size(y)) & (largest(y) >= size(x))
+
+
+def _matches(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of those ``(x, y)`` that share as many shingles as one of both asks for.
+
+    ``pairs`` has a row for each shared shingle, with the traits of both sides.
+    """
+    needed = lambda name: F.shiftright(name, 48).bitwiseAND(15)
+    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least(needed("traits_x"), needed("traits_y"))).alias("needed")).where("n >= needed").select("a", "b")
+
+
 def _look_up(frequencies: Broadcast):
     """Each text's node under the shingles of its prefix; equal sets are taken once a task."""
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,13 +215,15 @@ def _look_up(frequencies: Broadcast):
         for batch in batches:
             for sets in shingle_sets(batch["text"]):
                 counts = frequencies.value.of(sets.shingles)
-                found = [(*prefix(sets.shingles[a:b], counts[a:b]), node) for a, b, node, new in zip(
-                    sets.offsets[:-1].tolist(), sets.offsets[1:].tolist(), sets.nodes.tolist(), _first_seen(sets, seen).tolist()) if new and a < b]
+                found = []
+                new = _first_seen(sets, seen) & (np.diff(sets.offsets) > 0)
+                for i in np.flatnonzero(new).tolist():
+                    a, b = sets.offsets[i : i + 2].tolist()
+                    keys, needed = prefix(sets.shingles[a:b], counts[a:b])
+                    found.append((keys, np.full(len(keys), sets.nodes[i]), traits(b - a, len(keys), needed, counts[a:b])))
                 if found:
-                    keys, needed, nodes = zip(*found)
-                    lengths = list(map(len, keys))
-                    yield pd.DataFrame({"shingle": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes), lengths),
-                                        "needed": np.repeat(np.array(needed, dtype=np.int8), lengths)})
+                    keys, nodes, about = map(np.concatenate, zip(*found))
+                    yield pd.DataFrame({"shingle": keys.view(np.int64), "node": nodes, "traits": about})
 
     return look_up
 
@@ -243,29 +284,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = members.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
                                         F.min(F.struct("doc_id", "text_hash")).alias("doc"))
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs))
-    postings = docs.select("text").mapInPandas(_look_up(frequencies), "shingle long, node long, needed byte")
+    postings = docs.select("text").mapInPandas(_look_up(frequencies), "shingle long, node long, traits long")
     same = Window.partitionBy("shingle")
-    shared = postings.withColumns({"hub": F.min("node").over(same), "last": F.max("node").over(same)}).where(
-        "hub != last").drop("last").distinct().checkpoint()
+    shared = postings.withColumns({
+        "hub": F.max(F.struct("traits", "node")).over(same), "first": F.min("node").over(same), "last": F.max("node").over(same)}).where(
+        "first != last").select("shingle", "node", "traits", F.col("hub.node").alias("hub"), F.col("hub.traits").alias("traits_hub")).distinct().checkpoint()
 
-    # Each node's hub is the one it shares the most shingles with; other pairs follow below where they are needed.
-    met_hubs = shared.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
-    hubs = met_hubs.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("a")).select("a", F.col("node").alias("b"))
+    # Hubs connect most groups; other pairs follow below where they are needed.
+    hubs = _matches(shared.where((F.col("node") != F.col("hub")) & _may_match("traits", "traits_hub")).select(
+        F.col("node").alias("x"), F.col("hub").alias("y"), F.col("traits").alias("traits_x"), F.col("traits_hub").alias("traits_y"))).checkpoint()
     links = _linked(hubs, docs, nodes)
     groups = connected_components(links)
 
     # Nodes that share a shingle and are not in one group yet.
-    grouped = (shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = (shared.drop("traits_hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
                .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
                .withColumn("hub_component", F.coalesce("hub_component", "hub")).checkpoint())
     apart = grouped.where("component != hub_component").select(
-        "shingle", F.col("node").alias("a"), F.col("needed").alias("needed_a"), F.col("component").alias("component_a"))
-    met = apart.join(grouped.select("shingle", "node", "needed", "component", "hub_component"), "shingle").where(
-        # Of two nodes that are both apart from the hub, each pair is taken once.
-        (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("hub_component")) | (F.col("a") < F.col("node"))))
-    rest = met.groupBy(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).agg(
-        F.count("*").alias("n"), F.min(F.least("needed_a", "needed")).alias("needed")).where("n >= needed").select("a", "b")
-    more = _linked(rest.join(hubs, ["a", "b"], "left_anti"), docs, nodes)
+        "shingle", F.col("node").alias("x"), F.col("traits").alias("traits_x"), F.col("component").alias("component_x"))
+    others = grouped.select("shingle", F.col("node").alias("y"), F.col("traits").alias("traits_y"), F.col("component").alias("component_y"),
+                            (F.col("component") == F.col("hub_component")).alias("with_hub"))
+    # Of two nodes that are both apart from the hub, each pair is taken once.
+    met = apart.join(others, (apart["shingle"] == others["shingle"]) & (F.col("component_x") != F.col("component_y"))
+                     & (F.col("with_hub") | (F.col("x") < F.col("y"))) & _may_match("traits_x", "traits_y"))
+    more = _linked(_matches(met).join(hubs, ["a", "b"], "left_anti"), docs, nodes)
 
     groups = connected_components(links.union(more)).withColumnRenamed("component", "group")
     named = members.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
