@@ -285,10 +285,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                         F.min(F.struct("doc_id", "text_hash")).alias("doc"))
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs))
     postings = docs.select("text").mapInPandas(_look_up(frequencies), "shingle long, node long, traits long")
-    same = Window.partitionBy("shingle")
+    # The node with the most common wording comes last, so a shingle of one node alone has the same node at both ends.
+    same = Window.partitionBy("shingle").orderBy("traits", "node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = postings.withColumns({
-        "hub": F.max(F.struct("traits", "node")).over(same), "first": F.min("node").over(same), "last": F.max("node").over(same)}).where(
-        "first != last").select("shingle", "node", "traits", F.col("hub.node").alias("hub"), F.col("hub.traits").alias("traits_hub")).distinct().checkpoint()
+        "first": F.first("node").over(same), "hub": F.last("node").over(same), "traits_hub": F.last("traits").over(same)}).where(
+        "first != hub").select("shingle", "node", "traits", "hub", "traits_hub").distinct().checkpoint()
 
     # Hubs connect most groups; other pairs follow below where they are needed.
     hubs = _matches(shared.where((F.col("node") != F.col("hub")) & _may_match("traits", "traits_hub")).select(
