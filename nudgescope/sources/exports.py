@@ -9,7 +9,7 @@ which copy of a text survives.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _number_rows(raw: DataFrame, name: str) -> DataFrame:
+    """Adds the row number, from 0, over all files in order of their names.
+
+    Spark reads large files first, so the order of reading says nothing across
+    files.  A first pass counts the rows that each task reads of each file; that
+    small table says how many rows stand before them.
+    """
+    read = raw.withColumns({"_file": F.col("_metadata.file_path"), "_task": F.spark_partition_id(),
+                            "_row": F.monotonically_increasing_id()})
+    parts = read.groupBy("_file", "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_file", "_first").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (read.join(parts, ["_file", "_task"])
+            .withColumn(name, F.col("_before") + F.col("_row") - F.col("_first"))
+            .drop("_file", "_task", "_row", "_first", "_before"))
+
+
 def read_export_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True,
                     order_col: str = "line_no") -> DataFrame:
     """Read one export written as CSV with a header, typed like its parquet table.
@@ -85,15 +102,14 @@ def read_export_csv(spark: SparkSession, path: str, name: str, multi_line: bool
     tokens stay text and the loaders treat them as missing.  Quoted cells may
     hold line breaks, which needs ``multi_line`` (a multi-line file is read by
     one task; split large exports into several files).  When the file has no
-    ``order_col``, one is assigned at ingest from the file order
-    (``monotonically_increasing_id`` follows file and row order within a read),
-    before any shuffle can reorder rows.
+    ``order_col``, the rows are numbered by file name and then by their place in
+    the file.
     """
     schema = SCHEMAS[name]
     raw = (spark.read.option("header", True).option("multiLine", multi_line)
            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
     if order_col not in raw.columns:
-        raw = raw.withColumn(order_col, F.monotonically_increasing_id())
+        raw = _number_rows(raw, order_col)
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:
@@ -191,7 +207,7 @@ def load_positives(raw: DataFrame, source: str = "deceptive_strings") -> DataFra
 def load_classified(raw: DataFrame, source: str = "classified_strings") -> DataFrame:
     """Numerically classified export; the class names the category."""
     cls = F.col("classification")
-    label = cls.cast("int")
+    label = cls.try_cast("int")
     return raw.where(cls.isNotNull() & ~F.isnan(cls)).select(
         "line_no",
         clean_field(F.col("pattern_string")).alias("text"),

@@ -29,3 +29,14 @@ def test_csv_without_order_column_gets_file_order(spark, tmp_path):
     df = E.read_export_csv(spark, path, "classified_strings").orderBy("line_no").collect()
     assert [r["pattern_string"] for r in df] == ["b, with comma", "a\nsecond line", "c"]
     assert df[0]["classification"] == 1.0 and df[2]["classification"] is None
+
+
+def test_rows_are_numbered_by_file_name_whatever_the_file_sizes(spark, tmp_path):
+    files = {"a.csv": 3, "b.csv": 5000, "c.csv": 40}
+    for name, n in files.items():
+        (tmp_path / name).write_text("title,category\n" + "".join(f"{name} {i},x\n" for i in range(n)))
+    expected = [f"{name} {i}" for name, n in files.items() for i in range(n)]
+    for multi_line in (True, False):
+        rows = E.read_export_csv(spark, str(tmp_path), "category_titles", multi_line=multi_line).collect()
+        assert [r.title for r in sorted(rows, key=lambda r: r.line_no)] == expected
+        assert sorted(r.line_no for r in rows) == list(range(len(expected)))
