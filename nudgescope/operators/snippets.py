@@ -50,11 +50,15 @@ def wrap_chunks(chunks: Column, max_chars: int = MAX_CHARS, min_chars: int = MIN
 def dedup_ignore_case(values: Column) -> Column:
     """Drop values that repeat an earlier one ignoring case; keep first spelling and order.
 
-    ``values`` should be a stored column (not a long expression): the lambda
-    reads it once per element.
+    Repeats stand side by side once the values are sorted, so the work grows
+    with the number of values and not with its square.
     """
-    lowered = F.transform(values, lambda v: F.lower(v))
-    return F.filter(values, lambda v, i: F.array_position(lowered, F.lower(v)) == i + 1)
+    keyed = F.sort_array(F.transform(values, lambda v, i: F.struct(F.lower(v).alias("key"), i.alias("pos"), v.alias("value"))))
+    # The array of one array gives the sorted rows a name, so that they are sorted once and not for every row.
+    first = F.transform(F.array(keyed), lambda rows: F.filter(
+        rows, lambda row, i: ~row["key"].eqNullSafe(F.get(rows, i - 1)["key"])))[0]
+    ordered = F.sort_array(F.transform(first, lambda row: F.struct(row["pos"].alias("pos"), row["value"].alias("value"))))
+    return F.transform(ordered, lambda row: row["value"])
 
 
 def line_array(text: Column, min_chars: int = LINE_MIN_CHARS, max_chars: int = MAX_CHARS) -> Column:

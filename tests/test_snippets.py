@@ -79,3 +79,11 @@ def test_line_array_bounds_inclusive(spark):
     text = "abc\nabcd\n" + "y" * 220 + "\r\n" + "z" * 221 + "  spaced   line "
     got = _one(spark, S.line_array, [text])[0]
     assert got == ["abcd", "y" * 220, "spaced line"]
+
+
+def test_repeats_are_dropped_in_order_on_a_long_page(spark):
+    values = [("Only {} left" if i % 2 else "ONLY {} LEFT").format(i * 7919 % 3000) for i in range(9000)]
+    expected = list({v.lower(): v for v in reversed(values)}.values())
+    expected = sorted(expected, key=values.index)
+    found = spark.createDataFrame([(values,), ([],), (None,)], "items array<string>").select(S.dedup_ignore_case(F.col("items"))).collect()
+    assert [r[0] for r in found] == [expected, [], None]
