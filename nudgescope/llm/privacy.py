@@ -87,9 +87,9 @@ def written(spans: Column) -> Column:
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``text_hash`` and the spans of terms that disclose an identifier near them, with their ``disclosure``.
 
-    ``docs`` has ``text``; ``found`` has ``text_hash`` and ``contexts``, the
-    identifiers of each text with what stands around them.  Copies of a
-    surrounding count once as evidence.
+    ``docs`` has ``text`` and ``text_hash``; ``found`` has ``text_hash`` and
+    ``contexts``, the identifiers of each text with what stands around them.
+    Copies of a text or of a surrounding count once as evidence.
     """
     near = found.select("text_hash", F.explode("contexts").alias("c")).select("text_hash", "c.*")
     recurring = near.groupBy("value").agg(F.count_distinct("around").alias("n_contexts"), F.count_distinct("text_hash").alias("n_value"))
@@ -104,10 +104,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     terms = terms.where("t_end <= start or t_start >= end").checkpoint()
     pairs = terms.groupBy("value", "term").agg(F.first("n_value").alias("n_value"), F.count_distinct("text_hash").alias("n_both")).where("n_both > 1")
 
-    n_texts = docs.count()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    copies = docs.groupBy("text_hash").agg(F.count("*").alias("n_copies")).checkpoint()
+    n_texts = copies.count()
+    words = docs.select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
-    counts = join_small(words, wanted, "term").where("wanted").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Each of n copies counts as one n-th of a text, so that no text has to be moved to be counted once.
+    share = 1 / F.coalesce("n_copies", F.lit(1))
+    counts = join_small(join_small(words, wanted, "term").where("wanted"), copies.where("n_copies > 1"), "text_hash").groupBy("term").agg(
+        F.round(F.sum(share)).alias("n_term"))
     information = F.log2(F.lit(float(n_texts)) / F.col("n_value"))
     shared = F.log2(F.col("n_both") * float(n_texts) / (F.col("n_value") * F.col("n_term")))
     telling = pairs.join(counts, "term").where(information > 0).select("value", "term", (shared / information).alias("disclosure")).where(
@@ -132,7 +136,7 @@ def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         s["start"].alias("start"), s["end"].alias("end"),
         F.substring(F.col("text"), around(s) + 1, s["end"] + CONTEXT_CHARS - around(s)).alias("around")))
     found = based.select("doc.doc_id", "text_hash", "base", F.when(F.size("base") > 0, contexts).alias("contexts")).checkpoint()
-    terms = revealing_terms(docs.select("text"), found.where("contexts is not null").select("text_hash", "contexts").dropDuplicates(["text_hash"]))
+    terms = revealing_terms(based.select("text", "text_hash"), found.where("contexts is not null").select("text_hash", "contexts").dropDuplicates(["text_hash"]))
     term = F.struct(F.col("t_start").alias("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("t_end").alias("end")).cast(SPAN)
     by_text = terms.groupBy("text_hash").agg(F.collect_set(term).alias("terms"), F.collect_set(
         F.when(F.col("disclosure") >= REMOVE_FROM, F.col("t_start"))).alias("removed"))

@@ -138,6 +138,15 @@ def test_terms_that_give_an_address_away_are_hidden(spark):
     assert all(clean[i] == texts[i] for i in range(6, 206)) and clean[206] is None
 
 
+def test_copies_of_a_text_do_not_shelter_a_name(spark):
+    # Made-up people and addresses; one of the texts with Zelda is repeated many times.
+    texts = [f"ask {word} for Zelda at zq@mail.example about it" for word in ("once", "again", "later")]
+    others = [f"number {i} is about a table and a lamp" for i in range(1000)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(make_docs(spark, texts + texts[:1] * 1000 + others)).collect()}
+    assert not any("Zelda" in text for text in clean.values())
+    assert all(clean[i] == text for i, text in enumerate(others, 1003))
+
+
 def test_resampling_prefers_texts_like_the_targets(spark):
     good = [f"{PROSE} story {i}" for i in range(100)]
     junk = [f"$$ buy {i} now && cheap %% deal {i * 7} ## click" for i in range(100)]
