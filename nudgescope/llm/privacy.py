@@ -1,11 +1,16 @@
 """Personal data: patterns find identifiers, corpus co-occurrence finds terms that give them away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  A term near such an identifier may reveal it as well: a name that
-appears wherever one address does tells as much as the address.  How much a term
-says about an identifier is their pointwise mutual information over the corpus, as
-a share of the identifier's own information.  Terms above a threshold are
-generalised to a mark, those that all but name the identifier are removed.
+pattern.  A term in the same texts may reveal such an identifier as well: a name
+that appears wherever one address does tells as much as the address.  How much a
+term says about an identifier is their pointwise mutual information over the
+distinct texts of the corpus, as a share of the identifier's own information.
+Terms above a threshold are generalised to a mark, those that all but name the
+identifier are removed, in every text that mentions them.
+
+A term and an identifier have to meet in two distinct texts.  One text alone is no
+evidence: each of its rare words would seem to give the identifier away.  Near
+copies count as texts of their own, so they are best dropped first.
 """
 
 from __future__ import annotations
@@ -25,9 +30,6 @@ PATTERNS = {
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}[\p{L}\p{M}'-]{2,}"
-CONTEXT_CHARS = 80
-# An identifier has to stand in this many different surroundings before terms are held against it.
-LEAST_CONTEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 SPAN = "struct<start:int, kind:int, end:int>"
 
@@ -84,40 +86,53 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``text_hash`` and the spans of terms that disclose an identifier near them, with their ``disclosure``.
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text in lower case, without those inside addresses; other identifiers have no letters."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], "@")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(TERM), F.lit(0)))
 
-    ``docs`` has ``text`` and ``text_hash``; ``found`` has ``text_hash`` and
-    ``contexts``, the identifiers of each text with what stands around them.
-    Copies of a text or of a surrounding count once as evidence.
+
+def telling_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``term`` and ``disclosure`` of the terms that disclose an identifier.
+
+    ``texts`` has ``text`` and ``text_hash``; ``found`` has ``text_hash`` and
+    ``values``, the identifiers of each text.  Copies of a text count once.
     """
-    near = found.select("text_hash", F.explode("contexts").alias("c")).select("text_hash", "c.*")
-    recurring = near.groupBy("value").agg(F.count_distinct("around").alias("n_contexts"), F.count_distinct("text_hash").alias("n_value"))
-    recurring = recurring.where(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts")
-    suspects = join_small(near, recurring, "value").where("n_value is not null")
-    # Words cut by the edge of the context are no terms.
-    spans = find_spans(F.col("around"), "term", rf"(?<=[^\p{{L}}\p{{M}}'-]){TERM}(?=[^\p{{L}}\p{{M}}'-])", lambda match: F.lit(True))
-    terms = suspects.select("text_hash", "value", "n_value", "from", "start", "end", "around", F.explode(spans).alias("t")).select(
-        "text_hash", "value", "n_value", (F.col("from") + F.col("t.start")).alias("t_start"), (F.col("from") + F.col("t.end")).alias("t_end"),
-        "start", "end", F.lower(F.substring("around", F.col("t.start") + 1, F.col("t.end") - F.col("t.start"))).alias("term"))
-    # Parts of the identifier itself are covered already.
-    terms = terms.where("t_end <= start or t_start >= end").checkpoint()
-    pairs = terms.groupBy("value", "term").agg(F.first("n_value").alias("n_value"), F.count_distinct("text_hash").alias("n_both")).where("n_both > 1")
-
-    copies = docs.groupBy("text_hash").agg(F.count("*").alias("n_copies")).checkpoint()
-    n_texts = copies.count()
-    words = docs.select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
+    copies = found.groupBy("text_hash").agg(F.count("*").alias("n_copies")).checkpoint()
+    n_texts = float(copies.count())
+    holders = found.select("text_hash", F.explode("values").alias("value")).distinct().checkpoint()
+    recurring = holders.groupBy("value").agg(F.count("*").alias("n_value")).where("n_value > 1").checkpoint()
+    # A term in more texts than this stays below the threshold even if it is in all texts with the identifier.
+    most = lambda n_value: n_texts * (n_value / n_texts) ** GENERALISE_FROM + 1
+    most_of_all = most(recurring.agg(F.max("n_value")).first()[0] or 0)
+
+    held = join_small(holders, recurring, "value").where("n_value is not null").groupBy("text_hash").agg(
+        F.collect_list(F.struct("value", "n_value")).alias("held"))
+    near = join_small(texts, held, "text_hash").where("held is not null").select("text_hash", "held", terms_of(F.col("text")).alias("terms"))
+    near = near.dropDuplicates(["text_hash"]).select("held", F.explode("terms").alias("term")).checkpoint()
+    wanted = near.groupBy("term").agg(F.count("*").alias("n_near")).where(F.col("n_near").between(2, most_of_all))
+
     # Each of n copies counts as one n-th of a text, so that no text has to be moved to be counted once.
-    share = 1 / F.coalesce("n_copies", F.lit(1))
-    counts = join_small(join_small(words, wanted, "term").where("wanted"), copies.where("n_copies > 1"), "text_hash").groupBy("term").agg(
-        F.round(F.sum(share)).alias("n_term"))
-    information = F.log2(F.lit(float(n_texts)) / F.col("n_value"))
-    shared = F.log2(F.col("n_both") * float(n_texts) / (F.col("n_value") * F.col("n_term")))
-    telling = pairs.join(counts, "term").where(information > 0).select("value", "term", (shared / information).alias("disclosure")).where(
+    words = join_small(texts.select("text_hash", F.explode(terms_of(F.col("text"))).alias("term")), wanted, "term").where("n_near is not null")
+    counts = join_small(words, copies.where("n_copies > 1"), "text_hash").groupBy("term").agg(
+        F.round(F.sum(1 / F.coalesce("n_copies", F.lit(1)))).alias("n_term")).where(F.col("n_term") <= most_of_all)
+    pairs = join_small(near, counts, "term").where("n_term is not null").select("term", "n_term", F.explode("held").alias("h")).select(
+        "term", "n_term", "h.*").where(F.col("n_term") <= most(F.col("n_value")))
+    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both")).where("n_both > 1")
+    information = F.log2(n_texts / F.col("n_value"))
+    shared = F.log2(F.col("n_both") * n_texts / (F.col("n_value") * F.col("n_term")))
+    return pairs.where(information > 0).groupBy("term").agg(F.max(shared / information).alias("disclosure")).where(
         F.col("disclosure") >= GENERALISE_FROM)
-    return join_small(terms, telling, "value", "term").where("disclosure is not null").groupBy("text_hash", "t_start", "t_end").agg(
-        F.max("disclosure").alias("disclosure"))
+
+
+def find_mentions(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """``text_hash``, the spans of all telling ``terms`` and the starts of those to be ``removed``, for texts that have any."""
+    words = texts.select("text_hash", F.explode(terms_of(F.col("text"))).alias("term"))
+    by_text = join_small(words, telling, "term").where("disclosure is not null").groupBy("text_hash").agg(
+        F.collect_set("term").alias("hidden"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("gone"))
+    spans = lambda terms: find_spans(F.col("text"), "term", TERM, lambda match: F.array_contains(terms, F.lower(match)))
+    return join_small(texts, by_text, "text_hash").where("hidden is not null").select(
+        "text_hash", spans("hidden").alias("terms"), F.transform(spans("gone"), lambda s: s["start"]).alias("removed")).dropDuplicates(["text_hash"])
 
 
 def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
@@ -130,19 +145,15 @@ def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     based = docs.select(F.struct("*").alias("doc"), text.alias("text")).select(
         "doc", F.xxhash64("text").alias("text_hash"), "text", find_identifiers(F.col("text")).alias("base"))
-    around = lambda s: F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-    contexts = F.transform("base", lambda s: F.struct(
-        F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])).alias("value"), around(s).alias("from"),
-        s["start"].alias("start"), s["end"].alias("end"),
-        F.substring(F.col("text"), around(s) + 1, s["end"] + CONTEXT_CHARS - around(s)).alias("around")))
-    found = based.select("doc.doc_id", "text_hash", "base", F.when(F.size("base") > 0, contexts).alias("contexts")).checkpoint()
-    terms = revealing_terms(based.select("text", "text_hash"), found.where("contexts is not null").select("text_hash", "contexts").dropDuplicates(["text_hash"]))
-    term = F.struct(F.col("t_start").alias("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("t_end").alias("end")).cast(SPAN)
-    by_text = terms.groupBy("text_hash").agg(F.collect_set(term).alias("terms"), F.collect_set(
-        F.when(F.col("disclosure") >= REMOVE_FROM, F.col("t_start"))).alias("removed"))
+    values = F.transform("base", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
+    found = based.select("doc.doc_id", "text_hash", "base", values.alias("values")).checkpoint()
+    texts = based.select("text", "text_hash")
+    by_text = find_mentions(texts, telling_terms(texts, found))
+    # Parts of an identifier are covered already.
+    apart = lambda term: ~F.exists("base", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
     rows = based.select("doc", "text_hash", "base") if keep_text else found.select(F.struct("doc_id").alias("doc"), "text_hash", "base")
     return join_small(rows, by_text, "text_hash").select("doc", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(
-        F.array_sort(F.concat("base", "terms"))).alias("spans"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+        F.array_sort(F.concat("base", F.filter("terms", apart)))).alias("spans"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

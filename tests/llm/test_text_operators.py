@@ -147,6 +147,17 @@ def test_copies_of_a_text_do_not_shelter_a_name(spark):
     assert all(clean[i] == text for i, text in enumerate(others, 1003))
 
 
+def test_every_mention_of_a_telling_name_is_hidden(spark):
+    # Made-up people and addresses: the name stands first, last, far from the address, twice, and without it.
+    far = "this is about a table and a lamp " * 5
+    texts = [f"Zelda {far}zq@mail.example", f"zq@mail.example {far}Zelda", f"a lamp, Zelda, {far}zq@mail.example and Zelda again",
+             f"zelda.q@mail.example and zq@mail.example {far}(Zelda)", "this is a table about Zelda"]
+    others = [f"this is number {i} and again about a table and a lamp" for i in range(1000)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(make_docs(spark, texts + others)).collect()}
+    hidden = lambda text: text.replace("zelda.q@mail.example", "[email]").replace("zq@mail.example", "[email]").replace("Zelda", "")
+    assert [clean[i] for i in range(len(clean))] == [*map(hidden, texts), *others]
+
+
 def test_resampling_prefers_texts_like_the_targets(spark):
     good = [f"{PROSE} story {i}" for i in range(100)]
     junk = [f"$$ buy {i} now && cheap %% deal {i * 7} ## click" for i in range(100)]
