@@ -269,14 +269,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         100 * both >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b").checkpoint()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+def group_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``group`` for every row of ``docs``.
 
-    ``docs`` has ``doc_id`` and ``text`` and is read several times.
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included.  Texts without words have no shingles and no links, not even with
-    each other.  ``text_hash`` is ``xxhash64(text)``; together with ``doc_id`` it
-    names the row.
+    ``docs`` has ``doc_id`` and ``text`` and is read several times.  ``group``
+    follows from the texts alone, so missing or repeated ids join nothing.  Texts
+    without words have no shingles, and their group means nothing.  ``text_hash``
+    is ``xxhash64(text)``; together with ``doc_id`` it names the row.
     """
     members = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _describe()(F.col("text")).alias("set")).select(
         "doc_id", "text_hash", "set.*").checkpoint()
@@ -311,7 +310,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = _linked(_matches(met).join(hubs, ["a", "b"], "left_anti"), docs, nodes)
 
     groups = connected_components(links.union(more)).withColumnRenamed("component", "group")
-    named = members.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return members.join(groups, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("group", "node").alias("group"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` for every row of ``docs``, which is read several times.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
+    included.  Texts without words have no links, not even with each other.
+    """
+    named = group_texts(docs)
     least = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     return join_small(named, least.drop("n"), "group").select(
         "doc_id", "text_hash", "n_shingles",
@@ -325,10 +333,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     smallest text hash; a row that is repeated stays once.  Documents without
     words all stay.
     """
-    found = near_duplicates(docs).checkpoint()
+    found = group_texts(docs).checkpoint()
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    groups = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(row).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    members = join_small(found.where("n_shingles > 0"), groups.drop("n"), "component_id").where("kept is not null")
+    groups = found.where("n_shingles > 0").groupBy("group").agg(F.min(row).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    members = join_small(found.where("n_shingles > 0"), groups.drop("n"), "group").where("kept is not null")
     verdict = members.groupBy("doc_id", "text_hash").agg(
         F.first(row == F.col("kept")).alias("stays"), F.count("*").alias("n_rows"))
     judged = join_small(docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash")), verdict, "doc_id", "text_hash")

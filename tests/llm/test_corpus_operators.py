@@ -82,6 +82,13 @@ def test_one_document_of_each_group_stays(spark, near_texts):
     assert with_words(sorted(r.doc_id for r in kept.collect())) == with_words(expected)
 
 
+def test_different_texts_stay_under_missing_and_repeated_ids(spark):
+    texts = [f"text {i} tells of thing {i * i} and of nothing else at all" for i in range(6)]
+    rows = [*((None, text) for text in texts[:3]), *((7, text) for text in texts[3:]), (None, texts[0]), (9, texts[1])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda row: row[1]) == [(None, texts[0]), (9, texts[1]), (None, texts[2]), *((7, text) for text in texts[3:])]
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(6)
     for _ in range(100):
