@@ -276,6 +276,9 @@ def group_texts(docs: DataFrame) -> DataFrame:
     follows from the texts alone, so missing or repeated ids join nothing.  Texts
     without words have no shingles, and their group means nothing.  ``text_hash``
     is ``xxhash64(text)``; together with ``doc_id`` it names the row.
+
+    Texts that other links have put into one group already are not compared, so
+    there are groups but no numbers of links.
     """
     members = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _describe()(F.col("text")).alias("set")).select(
         "doc_id", "text_hash", "set.*").checkpoint()
