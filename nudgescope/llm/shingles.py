@@ -89,9 +89,11 @@ class Words:
         return scramble(total[first] + _U64(n)), first
 
 
-def read_words(texts: list[bytes], word_bytes: np.ndarray, hashed: bool = True) -> Words:
-    """The words of several texts, A-Z lower-cased."""
-    data = b"\n".join(texts).translate(_LOWER)
+def read_words(texts: list[bytes], word_bytes: np.ndarray, hashed: bool = True, lower: bool = True) -> Words:
+    """The words of several texts, A-Z lower-cased unless ``lower`` is off."""
+    data = b"\n".join(texts)
+    if lower:
+        data = data.translate(_LOWER)
     codes = np.frombuffer(data, dtype=np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([False], word_bytes[codes], [False])).view(np.int8)))
     starts, ends = edges[0::2], edges[1::2]
