@@ -12,9 +12,9 @@ the alphabetically first category.
 * Naive Bayes: multinomial on TF-IDF weights with add-one smoothing; the class
   prior is the plain share ``n_c / n`` (MLlib smooths it, so the scores are
   shifted back in a small stage).
-* Linear SVM: five fold models on the training rows, each with a Platt sigmoid
-  fitted on its held-out margins; probabilities are averaged over folds.
-  MLlib's ``LinearSVC`` uses the plain hinge loss.
+* Linear SVM: squared hinge loss with C = 1.  Five fold models on the training
+  rows, each with a Platt sigmoid fitted on its held-out margins; probabilities
+  are averaged over folds.  All folds and classes are fitted together.
 * Decision Tree: Gini, depth at most 25, seed 42.
 * Random Forest: 150 bootstrap trees, square-root feature sampling, depth at
   most 30 (MLlib's limit), seed 42.
@@ -25,17 +25,16 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     NaiveBayes,
-    OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -43,15 +42,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgescope.models.features import TfidfFeaturizer
+from nudgescope.models.svm import fit_squared_hinge, margin_model
+from nudgescope.operators.sampling import stratified_folds
 
 MODEL_NAMES = ["Logistic Regression", "Linear SVM", "Naive Bayes", "Decision Tree", "Random Forest"]
 SEED = 42
 
-# Convergence tolerance of the iterative solvers (logistic regression, linear
-# SVM); 1e-4 is the usual default of single-machine solvers for these models.
-SOLVER_TOL = 1e-4
-
-
 MAX_CONCURRENT_FITS = 8
 
 
@@ -78,18 +74,19 @@ class ScoreCalibration(Transformer, DefaultParamsReadable, DefaultParamsWritable
     """Turns classifier scores into class probabilities and a prediction.
 
     ``mode='shifted_softmax'``: softmax of ``rawCols[0] + shift`` (per class).
-    ``mode='platt'``: for each raw column (one per fold model) and class, a
-    sigmoid ``1 / (1 + exp(A * margin + B))``; with several classes the fold's
-    sigmoids are normalised to sum to one; the folds are then averaged.
+    ``mode='platt'``: ``rawCols[0]`` holds a margin for each fold and class; each
+    has a sigmoid ``1 / (1 + exp(A * margin + B))``.  With several classes the
+    fold's sigmoids are normalised to sum to one; the folds are then averaged.
+    A class that the fold has not seen has a B so large that its sigmoid is 0.
     All of it is built-in array arithmetic, so it runs inside the JVM.
     """
 
     mode = Param(Params._dummy(), "mode", "shifted_softmax or platt", TypeConverters.toString)
     rawCols = Param(Params._dummy(), "rawCols", "score columns", TypeConverters.toListString)
     shift = Param(Params._dummy(), "shift", "per-class score shift", TypeConverters.toListFloat)
-    slopes = Param(Params._dummy(), "slopes", "Platt A per raw column and class",
+    slopes = Param(Params._dummy(), "slopes", "Platt A per fold and class",
                    TypeConverters.toListFloat)
-    intercepts = Param(Params._dummy(), "intercepts", "Platt B per raw column and class",
+    intercepts = Param(Params._dummy(), "intercepts", "Platt B per fold and class",
                        TypeConverters.toListFloat)
     numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
 
@@ -113,26 +110,18 @@ class ScoreCalibration(Transformer, DefaultParamsReadable, DefaultParamsWritable
             total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
             prob = F.transform(exps, lambda x: x / total)
         elif mode == "platt":
-            # rawCols holds one column per (fold, class) in that order ("" when the
-            # fold has no model for the class); binary models list class 1 only.
+            # Two classes have one margin per fold, that of class 1.
             a = self.getOrDefault(self.slopes)
             b = self.getOrDefault(self.intercepts)
             per_class = 1 if k == 2 else k
-            n_folds = len(cols) // per_class
+            margins = vector_to_array(F.col(cols[0]))
             per_fold = []
-            for f in range(n_folds):
-                qs = []
-                for j in range(per_class):
-                    c = cols[f * per_class + j]
-                    if not c:
-                        qs.append(F.lit(0.0))
-                        continue
-                    m = vector_to_array(F.col(c)).getItem(1)
-                    qs.append(1.0 / (1.0 + F.exp(m * a[f * per_class + j] + b[f * per_class + j])))
+            for f in range(len(a) // per_class):
+                q = F.array(*[1.0 / (1.0 + F.exp(margins[i] * a[i] + b[i]))
+                              for i in range(f * per_class, (f + 1) * per_class)])
                 if k == 2:
-                    per_fold.append(F.array(1.0 - qs[0], qs[0]))
+                    per_fold.append(F.array(1.0 - q[0], q[0]))
                 else:
-                    q = F.array(*qs)
                     s = F.aggregate(q, F.lit(0.0), lambda acc, x: acc + x)
                     per_fold.append(F.transform(
                         q, lambda x: F.when(s > 0, x / s).otherwise(F.lit(1.0 / k))))
@@ -203,78 +192,38 @@ def _fit_sigmoids(scored: DataFrame, max_iter: int = 50) -> dict:
     return params
 
 
-def _fold_column(df: DataFrame, n_folds: int, key: str, class_col: str) -> DataFrame:
-    from nudgescope.operators.sampling import stratified_folds
-    return stratified_folds(df, class_col, key, k=n_folds, seed=SEED)
-
-
-def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int = 5,
-                        reg_scale: float = 1.0, max_iter: int = 100) -> list:
+def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int = 5) -> list:
     """Fold models of a one-vs-rest linear SVM, each with a Platt sigmoid per class.
 
     A class absent from a fold's training rows has no model in that fold and
-    gets probability 0 there.  The per-class fits of a fold run as concurrent
-    Spark jobs.
+    gets probability 0 there.
     """
-    folded = _fold_column(train, n_folds, key, "label_index").cache()
-    binary = n_classes == 2
-    classes = [1] if binary else list(range(n_classes))
+    folded = stratified_folds(train, "label_index", key, k=n_folds, seed=SEED).persist()
+    classes = [1] if n_classes == 2 else list(range(n_classes))
+    problems = [(f, c) for f in range(n_folds) for c in classes]
     try:
-        present = {}
-        for r in folded.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n")).collect():
-            present.setdefault(int(r["fold"]), {})[int(r["label_index"])] = int(r["n"])
-        todo = []
-        for f in range(n_folds):
-            counts = {}
-            for g, per_class in present.items():
-                if g != f:
-                    for c, n in per_class.items():
-                        counts[c] = counts.get(c, 0) + n
-            n_fit = sum(counts.values())
-            todo.extend((f, c, n_fit) for c in classes if 0 < counts.get(c, 0) < n_fit)
-
-        def fit_one(task):
-            f, c, n_fit = task
-            target = (F.col("label_index") == c).cast("double")
-            svc = LinearSVC(featuresCol="features", labelCol="_target",
-                            regParam=reg_scale / max(n_fit, 1), standardization=False,
-                            maxIter=max_iter, tol=SOLVER_TOL)
-            model = svc.fit(folded.where(F.col("fold") != f).withColumn("_target", target))
-            model.setRawPredictionCol(f"_svm_raw_{f}_{c}").setPredictionCol(f"_svm_pred_{f}_{c}")
-            return (f, c), model
-
-        # Every (fold, class) fit is independent: submit them together so the
-        # cluster runs their small iterative jobs side by side.
-        fitted = dict(run_concurrently(fit_one, todo))
-        stages, raw_cols, held_out = [], [], None
-        for f in range(n_folds):
-            held = folded.where(F.col("fold") == f)
-            for c in classes:
-                if (f, c) in fitted:
-                    stages.append(fitted[(f, c)])
-                    raw_cols.append(f"_svm_raw_{f}_{c}")
-                    held = fitted[(f, c)].transform(held)
-                else:
-                    raw_cols.append("")
-            parts = [F.struct(F.lit(f * n_classes + c).alias("group"),
-                              vector_to_array(F.col(f"_svm_raw_{f}_{c}")).getItem(1).alias("margin"),
-                              (F.col("label_index") == c).cast("int").alias("target"))
-                     for c in classes if (f, c) in fitted]
-            if parts:
-                part = held.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
-                held_out = part if held_out is None else held_out.unionByName(part)
-        params = _fit_sigmoids(held_out) if held_out is not None else {}
+        sizes = {(int(r["fold"]), int(r["label_index"])): r["count"] for r in
+                 folded.groupBy("fold", "label_index").count().collect()}
+        outside = lambda f, wanted: sum(n for (fold, c), n in sizes.items() if fold != f and wanted(c))
+        seen = [p for p in problems if outside(p[0], lambda c: c == p[1]) and outside(p[0], lambda c: c != p[1])]
+        if not seen:
+            raise ValueError("an SVM needs rows of two classes at least")
+        n_features = folded.select("features").first()["features"].size
+        weights = np.zeros((len(problems), n_features + 1))
+        weights[[problems.index(p) for p in seen]] = fit_squared_hinge(folded, seen, n_features)
+        margins = margin_model(train.sparkSession, weights, "_svm_margins")
+        held_out = margins.transform(folded).select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("group"), F.lit(f).alias("held_out"), F.col("fold"),
+                     vector_to_array(F.col("_svm_margins"))[i].alias("margin"),
+                     (F.col("label_index") == c).cast("int").alias("target"))
+            for i, (f, c) in enumerate(problems) if (f, c) in seen])).alias("s")).select("s.*").where("held_out = fold")
+        sigmoids = _fit_sigmoids(held_out)
     finally:
         folded.unpersist()
-    slopes, intercepts = [], []
-    for f in range(n_folds):
-        for c in classes:
-            a, b = params.get(f * n_classes + c, (0.0, 0.0))
-            slopes.append(a)
-            intercepts.append(b)
-    stages.append(ScoreCalibration(mode="platt", rawCols=raw_cols, slopes=slopes,
-                                   intercepts=intercepts, numClasses=n_classes))
-    return stages
+    missing = (0.0, 1e300)
+    slopes, intercepts = zip(*[sigmoids.get(i, missing) for i in range(len(problems))])
+    return [margins, ScoreCalibration(mode="platt", rawCols=["_svm_margins"], slopes=list(slopes),
+                                      intercepts=list(intercepts), numClasses=n_classes)]
 
 
 def _fit_naive_bayes(train: DataFrame, n_classes: int) -> list:
@@ -303,14 +252,12 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
                                 regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                                 standardization=False, maxIter=s.get("lr_max_iter", 1000),
-                                tol=s.get("tol", SOLVER_TOL),
                                 family="binomial" if n_classes == 2 else "multinomial")
         return [lr.fit(train)]
     if name == "Naive Bayes":
         return _fit_naive_bayes(train, n_classes)
     if name == "Linear SVM":
-        return _fit_calibrated_svm(train, n_classes, key, n_folds=s.get("svm_folds", 5),
-                                   max_iter=s.get("svm_max_iter", 100))
+        return _fit_calibrated_svm(train, n_classes, key, n_folds=s.get("svm_folds", 5))
     if name == "Decision Tree":
         dt = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                     maxDepth=s.get("tree_depth", 25), impurity="gini", seed=SEED)
@@ -338,6 +285,15 @@ class TextModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.pipeline.transform(df)
 
+    def on_features(self) -> TextModel:
+        """The same model without its text stages, for rows that have their ``features`` already."""
+        last = max((i for i, s in enumerate(self.pipeline.stages) if isinstance(s, Normalizer)), default=-1)
+        return TextModel(PipelineModel(stages=self.pipeline.stages[last + 1:]), self.classes)
+
+    def after(self, features: PipelineModel) -> TextModel:
+        """The same model with the given stages before it."""
+        return TextModel(PipelineModel(stages=[*features.stages, *self.pipeline.stages]), self.classes)
+
     def scores(self, df: DataFrame, prefix: str = "") -> DataFrame:
         """``df`` plus ``predicted``, ``confidence`` and ``p1`` (binary) or ``predicted_class``.
 
@@ -361,80 +317,56 @@ class TextModel:
 ROWS_PER_TRAINING_PARTITION = 20000
 
 
-def training_table(vectors: DataFrame) -> DataFrame:
-    """Cache feature rows in partitions sized to the row count.
+def training_table(vectors: DataFrame, key: str) -> DataFrame:
+    """Cache feature rows in partitions that depend on the rows alone.
 
     Iterative fits run one distributed pass per iteration; with a handful of
     rows per partition the pass is all task overhead, with millions of rows it
-    must still spread over the cluster.  About 20,000 rows per partition, at
-    most the default parallelism, balances the two.
+    must still spread over the cluster.  Random forests draw their samples by
+    partition and place, so rows are dealt by ``key`` and sorted: the same rows
+    give the same model on any cluster.
     """
-    n = vectors.count()
-    spark = vectors.sparkSession
-    wanted = max(1, min(spark.sparkContext.defaultParallelism,
-                        -(-n // ROWS_PER_TRAINING_PARTITION)))
-    if vectors.rdd.getNumPartitions() > wanted:
-        vectors = vectors.coalesce(wanted)
-    return vectors.cache()
+    wanted = -(-vectors.count() // ROWS_PER_TRAINING_PARTITION)
+    return vectors.repartition(max(1, wanted), key).sortWithinPartitions(key).cache()
 
 
-def fit_text_models(names: list[str], train: DataFrame, key: str, label_col: str = "label",
-                    multiclass: bool = False, settings: dict | None = None,
-                    featurizer: TfidfFeaturizer | None = None) -> dict:
-    """Fit one featurizer and several classifiers on one shared, cached feature table."""
+def label_classes(rows: DataFrame, label_col: str) -> list:
+    """The labels of a table in ascending order; a label's place is its class index."""
+    return sorted(r[0] for r in rows.select(label_col).distinct().collect() if r[0] is not None)
+
+
+def fit_classifiers(names: list[str], vectors: DataFrame, classes: list, key: str, label_col: str = "label",
+                    settings: dict | None = None) -> dict[str, TextModel]:
+    """Fit several classifiers on one table of ``key``, ``features`` and a label.
+
+    The models score rows that have ``features``.  Labels 0 and 1 are their own
+    class indexes; other labels have the index of their place in ``classes``.
+    """
     unknown = [n for n in names if n not in MODEL_NAMES]
     if unknown:
         raise ValueError(f"unknown model name {unknown[0]!r}; expected one of {MODEL_NAMES}")
-    featurizer = featurizer or TfidfFeaturizer()
-    features = featurizer.fit(train, key)
-    if multiclass:
-        indexer = StringIndexer(inputCol=label_col, outputCol="label_index",
-                                stringOrderType="alphabetAsc").fit(train)
-        classes = list(indexer.labels)
-        indexed = indexer.transform(train)
-    else:
-        classes = ["0", "1"]
-        indexed = train.withColumn("label_index", F.col(label_col).cast("double"))
-    vectors = training_table(features.transform(indexed).select(key, "features", "label_index"))
+    binary = classes == [0, 1]
+    index = F.col(label_col) if binary else F.array_position(F.array(*map(F.lit, classes)), F.col(label_col)) - 1
+    table = training_table(vectors.select(key, "features", index.cast("double").alias("label_index")), key)
+    to_label = [] if binary else [IndexToString(inputCol="prediction", outputCol="predicted_label", labels=classes)]
+
     def fit_named(name):
-        stages = fit_classifier(name, vectors, len(classes), key, settings)
-        if multiclass:
-            stages = stages + [IndexToString(inputCol="prediction", outputCol="predicted_label",
-                                             labels=classes)]
-        return name, TextModel(PipelineModel(stages=list(features.stages) + stages), classes)
+        stages = fit_classifier(name, table, len(classes), key, settings)
+        return name, TextModel(PipelineModel(stages=stages + to_label), [str(c) for c in classes])
 
     try:
-        models = dict(run_concurrently(fit_named, names))
+        return dict(run_concurrently(fit_named, names))
     finally:
-        vectors.unpersist()
-    return models
-
-
-def fit_text_model(name: str, train: DataFrame, key: str, label_col: str = "label",
-                   multiclass: bool = False, settings: dict | None = None,
-                   featurizer: TfidfFeaturizer | None = None,
-                   features: PipelineModel | None = None) -> TextModel:
-    """Fit features (unless given) and one classifier on ``train`` (``text``, label)."""
-    featurizer = featurizer or TfidfFeaturizer()
-    if features is None:
-        features = featurizer.fit(train, key)
-    if multiclass:
-        indexer = StringIndexer(inputCol=label_col, outputCol="label_index",
-                                stringOrderType="alphabetAsc").fit(train)
-        classes = list(indexer.labels)
-        indexed = indexer.transform(train)
-    else:
-        classes = ["0", "1"]
-        indexed = train.withColumn("label_index", F.col(label_col).cast("double"))
-    vectors = training_table(features.transform(indexed).select(key, "features", "label_index"))
-    try:
-        stages = fit_classifier(name, vectors, len(classes), key, settings)
-    finally:
-        vectors.unpersist()
-    if multiclass:
-        stages = stages + [IndexToString(inputCol="prediction", outputCol="predicted_label",
-                                         labels=classes)]
-    return TextModel(PipelineModel(stages=list(features.stages) + stages), classes)
+        table.unpersist()
+
+
+def fit_text_models(names: list[str], train: DataFrame, key: str, label_col: str = "label",
+                    settings: dict | None = None) -> dict[str, TextModel]:
+    """Fit one featurizer and several classifiers on texts; the models score rows that have a ``text``."""
+    features = TfidfFeaturizer().fit(train, key)
+    classes = [0, 1] if label_col == "label" else label_classes(train, label_col)
+    models = fit_classifiers(names, features.transform(train), classes, key, label_col, settings)
+    return {name: m.after(features) for name, m in models.items()}
 
 
 def save_model(model: TextModel, path: str) -> None:
@@ -450,6 +382,3 @@ def load_model(path: str) -> TextModel:
         classes = ["0", "1"]
     return TextModel(pipeline, classes)
 
-
-__all__ = ["MODEL_NAMES", "TextModel", "fit_text_model", "fit_classifier", "save_model",
-           "load_model", "ScoreCalibration", "Pipeline"]

@@ -78,15 +78,18 @@ def vocabulary_table(counts: DataFrame, key: str, min_df: int = MIN_DF,
     """
     stats = counts.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("n").cast("long").alias("total"))
-    top = (stats.where(F.col("df") >= min_df)
-           .orderBy(F.col("total").desc(), F.col("term").asc())
-           .limit(max_features))
-    rows = top.collect()
+    rows = top_terms(stats, min_df, max_features)
     spark = counts.sparkSession
     data = [(r["term"], i, int(r["df"]), int(r["total"])) for i, r in enumerate(rows)]
     return spark.createDataFrame(data, "term string, idx int, df long, total long")
 
 
+def top_terms(stats: DataFrame, min_df: int, max_features: int) -> list:
+    """Rows ``(term, df, total)`` of the most frequent terms found in enough texts, best first."""
+    return (stats.where(F.col("df") >= min_df).orderBy(F.col("total").desc(), F.col("term").asc())
+            .limit(max_features).collect())
+
+
 def idf_weight(n_rows: int, df: int) -> float:
     return math.log((1.0 + n_rows) / (1.0 + df)) + 1.0
 
@@ -118,16 +121,41 @@ class TfidfFeaturizer:
         return self.model_from_vocabulary([r["term"] for r in rows],
                                           [int(r["df"]) for r in rows], n_rows)
 
+    def fit_without_folds(self, terms: DataFrame, key: str, k: int) -> list[PipelineModel]:
+        """For each of ``k`` folds, a model fitted on the rows of all others.
+
+        ``terms`` has ``_terms`` and ``fold``.  Terms are counted once per fold;
+        taken from the total, a fold's counts leave those of the others.  The
+        models start from ``_terms``, so texts are not cut into words again.
+        """
+        counts = (terms.select(key, "fold", F.explode("_terms").alias("term")).groupBy(key, "fold", "term")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        in_fold = lambda f, value: F.sum(F.when(F.col("fold") == f, value).otherwise(0))
+        stats = counts.groupBy("term").agg(
+            F.count(F.lit(1)).alias("df"), F.sum("n").alias("total"), *[in_fold(f, F.lit(1)).alias(f"df{f}") for f in range(k)],
+            *[in_fold(f, F.col("n")).alias(f"total{f}") for f in range(k)]).checkpoint()
+        sizes = {r["fold"]: r["count"] for r in terms.groupBy("fold").count().collect()}
+        models = []
+        for f in range(k):
+            others = stats.select("term", (F.col("df") - F.col(f"df{f}")).alias("df"), (F.col("total") - F.col(f"total{f}")).alias("total"))
+            rows = top_terms(others, self.min_df, self.max_features)
+            models.append(PipelineModel(stages=self.weight_stages(
+                [r["term"] for r in rows], [int(r["df"]) for r in rows], sum(sizes.values()) - sizes.get(f, 0))))
+        return models
+
     def model_from_vocabulary(self, terms: list[str], dfs: list[int], n_rows: int) -> PipelineModel:
+        return PipelineModel(stages=term_stages(self.text_col, self.stop_words) + self.weight_stages(terms, dfs, n_rows))
+
+    def weight_stages(self, terms: list[str], dfs: list[int], n_rows: int) -> list:
+        """Stages from ``_terms`` to the TF-IDF vector."""
         if not terms:
             raise ValueError("the training rows share no term; the vocabulary is empty")
         idf = Vectors.dense([idf_weight(n_rows, d) for d in dfs])
-        stages = term_stages(self.text_col, self.stop_words) + [
+        return [
             CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_tf"),
             ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf"),
             Normalizer(p=2.0, inputCol="_tfidf", outputCol=self.output_col),
         ]
-        return PipelineModel(stages=stages)
 
 
 def vocabulary_of(model: PipelineModel) -> list[str]:

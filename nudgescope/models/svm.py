@@ -1,0 +1,140 @@
+"""Linear SVMs with squared hinge loss, any number of them fitted together.
+
+A calibrated SVM over many classes is a set of small two-sided problems: one for
+every class and every fold that is held out.  They all read the same rows, so each
+step of the solver is one pass over the table that returns the loss and gradient of
+all of them.  The number of passes is that of the slowest problem, whatever the
+number of classes and folds.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A problem is solved when its gradient is this small against the one at the start.
+GRADIENT_TOL = 1e-4
+MAX_PASSES = 1000
+_MEMORY = 10
+
+
+def minimise(evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], start: np.ndarray, scale: np.ndarray,
+             tol: float = GRADIENT_TOL, max_passes: int = MAX_PASSES) -> np.ndarray:
+    """Minimises several smooth convex functions at once by L-BFGS, a row of ``start`` for each.
+
+    ``evaluate`` returns the values and gradients of all functions at one point
+    each; ``scale`` estimates the curvature along every coordinate.  A function
+    whose step was too long tries half of it in the next pass, while the others go on.
+    """
+    dot = lambda a, b: np.einsum("ij,ij->i", a, b)
+    point = start
+    value, gradient = evaluate(point)
+    enough = tol * np.sqrt(dot(gradient, gradient))
+    steps: deque = deque(maxlen=_MEMORY)
+    curvature, size = np.ones(len(start)), np.ones(len(start))
+    direction, accepted = np.zeros_like(start), np.ones(len(start), dtype=bool)
+    for _ in range(max_passes):
+        left = np.sqrt(dot(gradient, gradient)) > enough
+        if not left.any():
+            break
+        downhill, kept = -gradient, []
+        for moved, turned, weight in reversed(steps):
+            a = weight * dot(moved, downhill)
+            downhill = downhill - a[:, None] * turned
+            kept.append(a)
+        downhill = downhill * curvature[:, None] / scale
+        for (moved, turned, weight), a in zip(steps, reversed(kept)):
+            downhill = downhill + (a - weight * dot(turned, downhill))[:, None] * moved
+        direction = np.where(accepted[:, None], downhill, direction) * left[:, None]
+        size = np.where(accepted, 1.0, size / 2)
+        trial = point + size[:, None] * direction
+        new_value, new_gradient = evaluate(trial)
+        accepted = new_value <= value + 1e-4 * size * dot(gradient, direction)
+        moved = np.where(accepted[:, None], trial - point, 0.0)
+        turned = np.where(accepted[:, None], new_gradient - gradient, 0.0)
+        bend = dot(moved, turned)
+        curved = bend > 0
+        steps.append((moved, turned, np.where(curved, 1 / np.where(curved, bend, 1), 0.0)))
+        curvature = np.where(curved, bend / np.where(curved, dot(turned, turned / scale), 1), curvature)
+        point, value = np.where(accepted[:, None], trial, point), np.where(accepted, new_value, value)
+        gradient = np.where(accepted[:, None], new_gradient, gradient)
+    return point
+
+
+def _sparse(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, column and value of every entry of the ``features`` of a batch."""
+    vectors = batch.column("features")
+    indices, values = vectors.field("indices"), vectors.field("values")
+    sizes = np.diff(indices.offsets.to_numpy())
+    return np.repeat(np.arange(len(vectors)), sizes), indices.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def fit_squared_hinge(rows: DataFrame, problems: list[tuple[int, int]], n_features: int, cost: float = 1.0,
+                      tol: float = GRADIENT_TOL, max_passes: int = MAX_PASSES) -> np.ndarray:
+    """Weights of one SVM per problem, the intercept last.
+
+    ``rows`` has sparse ``features``, ``label_index`` and ``fold``; it is read
+    once per pass, so it should be cached.  A problem ``(fold, class)`` tells the
+    class from all others on the rows outside the fold.  Minimised is half the
+    squared length of the weights plus ``cost`` times the sum of the squared
+    hinge losses; the intercept counts as the weight of a constant feature.
+    """
+    spark = rows.sparkSession
+
+    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sent = spark.sparkContext.broadcast(weights)
+
+        def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The loss of each problem stands behind its gradient.
+            total = np.zeros((len(problems), n_features + 2))
+            for batch in batches:
+                row, column, x = _sparse(batch)
+                label, fold = (batch.column(c).to_numpy() for c in ("label_index", "fold"))
+                for k, (held_out, target) in enumerate(problems):
+                    own = sent.value[k]
+                    side = np.where(label == target, 1.0, -1.0)
+                    margin = np.bincount(row, x * own[column], minlength=len(label)) + own[-1]
+                    short = np.where(fold != held_out, np.maximum(1 - side * margin, 0), 0)
+                    pull = -2 * cost * side * short
+                    total[k, :n_features] += np.bincount(column, x * pull[row], minlength=n_features)
+                    total[k, n_features:] += pull.sum(), cost * (short**2).sum()
+            flat = pa.array(total.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(problems))), pa.ListArray.from_arrays(np.arange(len(problems) + 1) * total.shape[1], flat)],
+                names=["problem", "total"])
+
+        parts = rows.select("features", "label_index", "fold").mapInArrow(losses, "problem long, total array<double>")
+        summed = parts.groupBy("problem").agg(vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total")).toArrow()
+        sent.destroy()
+        total = np.zeros((len(problems), n_features + 2))
+        total[summed.column("problem").to_numpy()] = np.stack(summed.column("total").to_numpy())
+        return total[:, -1] + (weights**2).sum(axis=1) / 2, total[:, :-1] + weights
+
+    squares = rows.agg(Summarizer.normL2(F.col("features")).alias("norm"), F.count("*").alias("n")).first()
+    scale = 1 + 2 * cost * np.append(squares["norm"].toArray() ** 2, squares["n"])
+    return minimise(evaluate, np.zeros((len(problems), n_features + 1)), scale, tol, max_passes)
+
+
+def margin_model(spark: SparkSession, weights: np.ndarray, output: str) -> LogisticRegressionModel:
+    """A saveable stage that puts the margins of all SVMs into one vector column.
+
+    The raw scores of a multinomial model are just such margins, so the weights are kept in one.
+    """
+    # Such a model has at least two rows of weights.
+    weights = np.vstack((weights, np.zeros((max(2 - len(weights), 0), weights.shape[1]))))
+    matrix = DenseMatrix(len(weights), weights.shape[1] - 1, weights[:, :-1].ravel(order="F").tolist())
+    model = LogisticRegressionModel(LogisticRegressionModel._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", f"margins_{output}",
+        _py2java(spark.sparkContext, matrix), _py2java(spark.sparkContext, Vectors.dense(weights[:, -1].tolist())), len(weights), True))
+    model._resetUid(f"margins_{output}")
+    return model.setFeaturesCol("features").setRawPredictionCol(output).setProbabilityCol("").setPredictionCol("")

@@ -26,23 +26,26 @@ MODERATE = 0.65
 NOT_FLAGGED = "Not flagged"
 NOT_APPLICABLE = "Not applicable"
 
+# A stored model is used as long as the tables it was fitted on stay as they are.
+BINARY_MODEL_TABLES = ("labeled_texts",)
+CATEGORY_MODEL_TABLES = tuple(C.CATEGORY_SOURCES)
+
 
 # Models.
 
 def binary_model(spark: SparkSession, data_dir: str, name: str = "Logistic Regression") -> TextModel:
     """The stored binary model of ``name`` fitted on every primary row labelled 0 or 1."""
-    path = job_dir(spark, data_dir, "models", "binary_" + name.lower().replace(" ", "_"))
+    path = job_dir(spark, data_dir, "models", "binary_" + name.lower().replace(" ", "_"), tables=BINARY_MODEL_TABLES)
     return get_or_train(spark, path, lambda: fit_text_models(
         [name], binary_rows(spark, data_dir), "line_no")[name])
 
 
 def category_model(spark: SparkSession, data_dir: str) -> TextModel:
     """The stored category model: logistic regression on the category training corpus."""
-    path = job_dir(spark, data_dir, "models", "category_logistic_regression")
+    path = job_dir(spark, data_dir, "models", "category_logistic_regression", tables=CATEGORY_MODEL_TABLES)
     corpus = C.category_training_corpus(spark, data_dir).select("text", "category")
     return get_or_train(spark, path, lambda: fit_text_models(
-        ["Logistic Regression"], corpus, "text", label_col="category",
-        multiclass=True)["Logistic Regression"])
+        ["Logistic Regression"], corpus, "text", label_col="category")["Logistic Regression"])
 
 
 def scan_models(spark: SparkSession, data_dir: str) -> tuple[TextModel, TextModel]:

@@ -15,7 +15,9 @@ from nudgescope.functions.rules import pressure
 from nudgescope.models.classifiers import (
     MODEL_NAMES,
     TextModel,
+    fit_classifiers,
     fit_text_models,
+    label_classes,
     run_concurrently,
     save_model,
 )
@@ -23,12 +25,15 @@ from nudgescope.models.features import (
     TfidfFeaturizer,
     term_counts,
     tfidf_long,
+    vocabulary_of,
     vocabulary_table,
+    with_terms,
 )
 from nudgescope.operators import metrics as M
 from nudgescope.operators import sampling
 from nudgescope.plans import corpora as C
-from nudgescope.session import job_dir, run_dir
+from nudgescope.plans.scoring import BINARY_MODEL_TABLES, CATEGORY_MODEL_TABLES, binary_model
+from nudgescope.session import job_dir, path_exists, run_dir, stored
 from nudgescope.sources.exports import binary_rows
 
 SEED = 42
@@ -50,7 +55,7 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of every primary-corpus row over the corpus vocabulary."""
     rows = binary_rows(spark, data_dir)
-    counts = term_counts(rows, "line_no").repartition("line_no").cache()
+    counts = _stored(spark, data_dir, "term_counts", term_counts(rows, "line_no"))
     vocab = vocabulary_table(counts, "line_no")
     out = tfidf_long(counts, vocab, rows.count(), "line_no")
     return out.select("line_no", "term", "weight")
@@ -82,27 +87,14 @@ def category_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Held-out predictions.
 
-def _binary_predictions(model: TextModel, rows: DataFrame, name: str) -> DataFrame:
-    scored = model.scores(rows.select("line_no", "text", "label"))
-    return scored.select(F.lit(name).alias("model"), "line_no", "label", "predicted",
-                         F.col("p1").alias("probability"))
-
-
-def holdout_predictions(spark: SparkSession, data_dir: str, names: list[str] | None = None,
-                        settings: dict | None = None) -> DataFrame:
-    """Held-out predictions of the named models, all fitted on one training split.
-
-    The split is written once as a small table, so every model reads the same
-    rows and the split's shuffles are not repeated per model.
-    """
-    names = names or MODEL_NAMES
-    split = _stored(spark, data_dir, "binary_split", split_rows(spark, data_dir))
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    models = fit_text_models(names, train, "line_no", settings=settings)
+def _predictions(models: dict[str, TextModel], rows: DataFrame, key: str, label_col: str) -> DataFrame:
+    """``(model, key, label, predicted[, probability])`` of every model over rows with their ``features``."""
     out = None
-    for name in names:
-        part = _binary_predictions(models[name], test, name)
+    for name, model in models.items():
+        scored = model.scores(rows.select(*dict.fromkeys((key, label_col)), "features"))
+        result = (["predicted", F.col("p1").alias("probability")] if model.is_binary
+                  else [F.col("predicted_class").alias("predicted")])
+        part = scored.select(F.lit(name).alias("model"), *dict.fromkeys((key, label_col)), *result)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -114,6 +106,31 @@ def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Dat
     return spark.read.parquet(path)
 
 
+def fit_on_split(spark: SparkSession, data_dir: str, split: DataFrame, names: list[str], key: str,
+                 label_col: str = "label", settings: dict | None = None) -> tuple[dict[str, TextModel], DataFrame]:
+    """Models fitted on the training rows of a split, and their predictions on the test rows.
+
+    Features are fitted on the training rows, computed once for all rows and
+    stored, so no model cuts a text into words again.
+    """
+    split = _stored(spark, data_dir, "split", split)
+    train = split.where(F.col("split") == "train")
+    features = TfidfFeaturizer().fit(train, key)
+    table = _stored(spark, data_dir, "features", features.transform(split).select(
+        *dict.fromkeys((key, label_col)), "split", "features"))
+    classes = [0, 1] if label_col == "label" else label_classes(train, label_col)
+    models = fit_classifiers(names, table.where(F.col("split") == "train"), classes, key, label_col, settings)
+    predictions = _predictions(models, table.where(F.col("split") == "test"), key, label_col)
+    return {name: model.after(features) for name, model in models.items()}, predictions
+
+
+def holdout_predictions(spark: SparkSession, data_dir: str, names: list[str] | None = None,
+                        settings: dict | None = None) -> DataFrame:
+    """Held-out predictions of the named models, all fitted on one training split."""
+    rows = split_rows(spark, data_dir).select("line_no", "text", "label", "split")
+    return fit_on_split(spark, data_dir, rows, names or MODEL_NAMES, "line_no", settings=settings)[1]
+
+
 def _one_model(name: str, query_name: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return holdout_predictions(spark, data_dir, [name]).select(
@@ -133,8 +150,8 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes fitted on the whole primary corpus and scored on every row."""
     rows = binary_rows(spark, data_dir)
     model = fit_text_models(["Naive Bayes"], rows, "line_no")["Naive Bayes"]
-    return _binary_predictions(model, rows, "Naive Bayes").select(
-        "line_no", "label", "predicted", "probability")
+    return model.scores(rows.select("line_no", "text", "label")).select(
+        "line_no", "label", "predicted", F.col("p1").alias("probability"))
 
 
 def fit_model_set(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
@@ -167,42 +184,33 @@ def compare_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Category task.
 
 def category_holdout(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Held-out category predictions ``(model, text, category, predicted_class)``."""
-    names = names or ["Logistic Regression"]
-    split = _stored(spark, data_dir, "category_split", category_split_rows(spark, data_dir))
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    models = fit_text_models(names, train, "text", label_col="category", multiclass=True)
-    out = None
-    for name in names:
-        part = models[name].scores(test.select("text", "category")).select(
-            F.lit(name).alias("model"), "text", "category", "predicted_class")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Held-out category predictions ``(model, text, category, predicted)``."""
+    rows = category_split_rows(spark, data_dir).select("text", "category", "split")
+    return fit_on_split(spark, data_dir, rows, names or ["Logistic Regression"], "text", "category")[1]
 
 
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro precision, recall and F1 of the held-out category model."""
     preds = category_holdout(spark, data_dir)
-    return M.macro_metrics(preds, "category", "predicted_class")
+    return M.macro_metrics(preds, "category", "predicted")
 
 
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true category: support, precision, recall and F1 of the held-out category model."""
-    return M.per_class_report(category_holdout(spark, data_dir), "category", "predicted_class")
+    return M.per_class_report(category_holdout(spark, data_dir), "category", "predicted")
 
 
 def confusion_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the held-out category model over the true categories."""
-    preds = category_holdout(spark, data_dir).cache()
+    preds = _stored(spark, data_dir, "category_predictions", category_holdout(spark, data_dir))
     classes = sorted(r["category"] for r in preds.select("category").distinct().collect())
-    return M.confusion_grid(preds, "category", "predicted_class", classes)
+    return M.confusion_grid(preds, "category", "predicted", classes)
 
 
 def compare_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five classifiers on one split of the category corpus, ranked by macro F1."""
     preds = category_holdout(spark, data_dir, MODEL_NAMES)
-    scores = M.macro_metrics(preds, "category", "predicted_class", ["model"]).select(
+    scores = M.macro_metrics(preds, "category", "predicted", ["model"]).select(
         "model", "accuracy", F.col("precision").alias("precision_macro"),
         F.col("recall").alias("recall_macro"), F.col("f1").alias("f1_macro"))
     return _rank_by(scores, "f1_macro")
@@ -230,19 +238,21 @@ def confusion_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_predictions(spark: SparkSession, data_dir: str, names: list[str],
                      k: int = FOLDS, settings: dict | None = None) -> DataFrame:
-    """Held-out predictions of every fold: features and models refitted on the other folds."""
-    folded = _stored(spark, data_dir, "binary_folds", sampling.stratified_folds(
-        binary_rows(spark, data_dir), "label", "line_no", k, SEED))
+    """Held-out predictions of every fold: features and models refitted on the other folds.
 
-    def fit_fold(f):
-        models = fit_text_models(names, folded.where(F.col("fold") != f), "line_no",
-                                 settings=settings)
-        held = folded.where(F.col("fold") == f)
-        return [_binary_predictions(models[name], held, name).withColumn("fold", F.lit(f))
-                for name in names]
+    Texts are cut into terms once, for all folds.
+    """
+    rows = sampling.stratified_folds(binary_rows(spark, data_dir), "label", "line_no", k, SEED)
+    folded = _stored(spark, data_dir, "binary_folds", with_terms(rows).select("line_no", "label", "fold", "_terms"))
+
+    def fit_fold(fold):
+        f, features = fold
+        table = _stored(spark, data_dir, f"fold_{f}", features.transform(folded).select("line_no", "label", "fold", "features"))
+        models = fit_classifiers(names, table.where(F.col("fold") != f), [0, 1], "line_no", settings=settings)
+        return _predictions(models, table.where(F.col("fold") == f), "line_no", "label").withColumn("fold", F.lit(f))
 
     # Folds are independent fits; their jobs run side by side.
-    parts = [p for fold in run_concurrently(fit_fold, range(k)) for p in fold]
+    parts = run_concurrently(fit_fold, enumerate(TfidfFeaturizer().fit_without_folds(folded, "line_no", k)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -294,6 +304,15 @@ def round_half_even(x: float, places: int = 4) -> float:
 
 # Train, compare and publish.
 
+METRICS = ["accuracy", "precision", "recall", "f1"]
+PUBLISHED_SCHEMA = "task string, model string, rank int, " + ", ".join(f"{m} double" for m in METRICS)
+
+
+def _published_dir(spark: SparkSession, data_dir: str) -> str:
+    tables = {*BINARY_MODEL_TABLES, *CATEGORY_MODEL_TABLES, *C.BINARY_SOURCES}
+    return job_dir(spark, data_dir, "published", "models", tables=tuple(tables))
+
+
 def train_and_publish(spark: SparkSession, data_dir: str, expanded: bool = False,
                       with_category: bool = True, out_dir: str | None = None,
                       settings: dict | None = None) -> DataFrame:
@@ -302,64 +321,56 @@ def train_and_publish(spark: SparkSession, data_dir: str, expanded: bool = False
     Each task: validate the corpus (a failure stops the job before any fit),
     split 80/20, fit all five models on one shared feature table, score the
     test rows, rank, write the metric table as CSV with a header, and save the
-    rank-1 model as fitted.
+    rank-1 model as fitted.  Without ``out_dir`` the output becomes the one
+    that ``published_metrics`` reads, once it is complete.
     """
-    out_dir = out_dir or job_dir(spark, data_dir, "published")
-    if expanded:
-        corpus = C.binary_training_corpus(spark, data_dir).withColumnRenamed("first_line_no",
-                                                                             "line_no")
+    def publish(folder: str) -> None:
+        if expanded:
+            corpus = C.binary_training_corpus(spark, data_dir).withColumnRenamed("first_line_no", "line_no")
+        else:
+            corpus = binary_rows(spark, data_dir)
+        # An expanded corpus has line numbers of several sources.
+        tasks = [("binary", corpus, C.binary_report, "text" if expanded else "line_no", "label")]
+        if with_category:
+            tasks.append(("category", C.category_training_corpus(spark, data_dir), C.category_report, "text", "category"))
+        for task, rows, report, _, _ in tasks:
+            C.require_passed(report(rows), task)
+        for task, rows, _, key, label in tasks:
+            split = sampling.stratified_split(rows.select(*dict.fromkeys((key, "text", label))), label, key, SEED)
+            models, preds = fit_on_split(spark, data_dir, split, MODEL_NAMES, key, label, settings)
+            measure = M.binary_metrics if task == "binary" else M.macro_metrics
+            ranked = _rank_by(measure(preds, label, "predicted", ["model"]).drop("n_rows"), "f1")
+            ranked.select(F.lit(task).alias("task"), "model", "rank", *METRICS).coalesce(1).write.mode("overwrite").option(
+                "header", True).csv(f"{folder}/{task}/metrics")
+            save_model(models[ranked.where("rank = 1").first()["model"]], f"{folder}/{task}/model")
+
+    if out_dir:
+        publish(out_dir)
     else:
-        corpus = binary_rows(spark, data_dir)
-    C.require_passed(C.binary_report(corpus), "binary")
-    results = []
-    split = _stored(spark, data_dir, "publish_binary_split",
-                    sampling.stratified_split(corpus.select("line_no", "text", "label"),
-                                              "label", "line_no", SEED))
-    models = fit_text_models(MODEL_NAMES, split.where(F.col("split") == "train"), "line_no",
-                             settings=settings)
-    test = split.where(F.col("split") == "test")
-    preds = None
-    for name in MODEL_NAMES:
-        part = _binary_predictions(models[name], test, name)
-        preds = part if preds is None else preds.unionByName(part)
-    binary = _rank_by(M.binary_metrics(preds, "label", "predicted", ["model"]).drop("n_rows"), "f1")
-    binary = binary.select(F.lit("binary").alias("task"), "*")
-    _publish(binary, models, f"{out_dir}/binary")
-    results.append(binary)
-    if with_category:
-        cat_corpus = C.category_training_corpus(spark, data_dir)
-        C.require_passed(C.category_report(cat_corpus), "category")
-        csplit = _stored(spark, data_dir, "publish_category_split", sampling.stratified_split(
-            cat_corpus.select("text", "category"), "category", "text", SEED))
-        cmodels = fit_text_models(MODEL_NAMES, csplit.where(F.col("split") == "train"), "text",
-                                  label_col="category", multiclass=True, settings=settings)
-        ctest = csplit.where(F.col("split") == "test").select("text", "category")
-        cpreds = None
-        for name in MODEL_NAMES:
-            part = cmodels[name].scores(ctest).select(F.lit(name).alias("model"), "category",
-                                                      "predicted_class")
-            cpreds = part if cpreds is None else cpreds.unionByName(part)
-        cat = _rank_by(M.macro_metrics(cpreds, "category", "predicted_class", ["model"]).drop(
-            "n_rows"), "f1")
-        cat = cat.select(F.lit("category").alias("task"), "*")
-        _publish(cat, cmodels, f"{out_dir}/category")
-        results.append(cat)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        out_dir = stored(spark, _published_dir(spark, data_dir), publish, again=True)
+    return read_published(spark, out_dir)
+
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric tables in a folder that ``train_and_publish`` has written.
+
+    The category table may be missing, as its stage can be switched off; the binary one may not.
+    """
+    tables = [f"{folder}/{task}/metrics" for task in ("binary", "category")]
+    if not path_exists(spark, tables[0]):
+        raise FileNotFoundError(f"no binary metric table in {folder}")
+    return spark.read.schema(PUBLISHED_SCHEMA).option("header", True).csv([t for t in tables if path_exists(spark, t)])
 
-def _publish(ranked: DataFrame, models: dict, out_dir: str) -> None:
-    ranked.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/metrics")
-    winner = ranked.where(F.col("rank") == 1).select("model").collect()[0]["model"]
-    save_model(models[winner], f"{out_dir}/model")
+
+def published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published metrics, one value a row; models are trained only if nothing is published yet."""
+    folder = stored(spark, _published_dir(spark, data_dir), lambda folder: train_and_publish(spark, data_dir, out_dir=folder))
+    return read_published(spark, folder).unpivot(["task", "model", "rank"], METRICS, "metric", "value").select(
+        "task", "model", "metric", "rank", "value")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Terms with the ``k`` most negative and ``k`` most positive logistic-regression weights."""
-    from nudgescope.models.features import vocabulary_of
-    from nudgescope.plans.scoring import binary_model
     model = binary_model(spark, data_dir)
     terms = vocabulary_of(model.pipeline)
     lr = next(s for s in model.pipeline.stages if hasattr(s, "coefficients"))
@@ -370,5 +381,3 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     rows = [("negative", t, float(w)) for t, w in low] + [("positive", t, float(w)) for t, w in high]
     return spark.createDataFrame(rows, "side string, term string, coefficient double")
 
-
-__all__ = ["TfidfFeaturizer"]

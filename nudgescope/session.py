@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -37,19 +38,24 @@ def _file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def data_key(spark: SparkSession, data_dir: str) -> str:
-    """A short name for a folder of input tables as it is now: other tables or contents give another name."""
-    hpath, fs = _file_system(spark, data_dir.rstrip("/"))
-    seen = [data_dir.rstrip("/")]
+def data_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ()) -> str:
+    """A short name for a folder of input tables as it is now, or for some of its tables.
+
+    Other tables or contents give another name.
+    """
+    folder = data_dir.rstrip("/")
+    hpath, fs = _file_system(spark, folder)
+    seen = [folder]
     if fs.exists(hpath):
         seen += sorted(f"{f.getPath().getName()} {f.getModificationTime()} {fs.getContentSummary(f.getPath()).getLength()}"
-                       for f in fs.listStatus(hpath))
+                       for f in fs.listStatus(hpath)
+                       if not tables or f.getPath().getName().removesuffix(".parquet") in tables)
     return hashlib.sha1("\n".join(seen).encode("utf-8")).hexdigest()[:16]
 
 
-def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """The folder of a job's lasting output over one input folder."""
-    return "/".join([work_dir(spark), "nudgescope", data_key(spark, data_dir), *parts])
+def job_dir(spark: SparkSession, data_dir: str, *parts: str, tables: tuple[str, ...] = ()) -> str:
+    """The folder of a job's lasting output over one input folder, or over some of its tables."""
+    return "/".join([work_dir(spark), "nudgescope", data_key(spark, data_dir, tables), *parts])
 
 
 def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -57,6 +63,26 @@ def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_dir(spark, data_dir, *parts, uuid.uuid4().hex)
 
 
+def stored(spark: SparkSession, folder: str, build: Callable[[str], None], again: bool = False) -> str:
+    """The folder with the latest complete output of a job below ``folder``; without one, ``build`` writes it.
+
+    Each build gets a folder of its own and counts only once it has ended, so
+    readers of an earlier output are not disturbed.  ``again`` builds in any case.
+    """
+    latest, fs = _file_system(spark, f"{folder}/_LATEST")
+    if again or not fs.exists(latest):
+        name = uuid.uuid4().hex
+        build(f"{folder}/{name}")
+        out = fs.create(latest, True)
+        out.writeUTF(name)
+        out.close()
+    source = fs.open(latest)
+    try:
+        return f"{folder}/{source.readUTF()}"
+    finally:
+        source.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     hpath, fs = _file_system(spark, path)
