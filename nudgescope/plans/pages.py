@@ -90,14 +90,14 @@ def spread_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
 def snippet_table(pages: DataFrame, min_chars: int = S.MIN_CHARS,
                   max_chars: int = S.MAX_CHARS) -> DataFrame:
-    """Raw fetch rows ``(page_id, url, html)`` to one row per fetch with its snippet array."""
+    """Raw fetch rows to one row per fetch, with ``status`` and its snippet array in place of the html."""
+    keys = [c for c in pages.columns if c != "html"]
     # The body text feeds both the status and the snippets; as a column of its
     # own projection it is computed once (the optimizer does not inline a
     # costly expression that is used twice).
-    texts = spread_pages(pages).select("page_id", "url",
-                                       H.body_text(F.col("html")).alias("_text"))
+    texts = spread_pages(pages).select(*keys, H.body_text(F.col("html")).alias("_text"))
     text = F.col("_text")
-    per_row = texts.select("page_id", "url", H.text_status(text).alias("status"),
+    per_row = texts.select(*keys, H.text_status(text).alias("status"),
                            S.wrap_chunks(S.sentence_chunks(text, min_chars), max_chars,
                                          min_chars).alias("snippets"))
     # The fold is a materialising barrier: the dedup lambda then reads a stored
@@ -108,7 +108,7 @@ def snippet_table(pages: DataFrame, min_chars: int = S.MIN_CHARS,
 
 def snippet_pages(spark: SparkSession, data_dir: str, min_chars: int = S.MIN_CHARS,
                   max_chars: int = S.MAX_CHARS) -> DataFrame:
-    """One row per fetch: ``(page_id, url, status, snippets)`` with the snippet array."""
+    """One row per fetch: ``page_id``, ``url``, ``host``, ``fetched_at``, ``status`` and the snippet array."""
     return snippet_table(read_pages(spark, data_dir), min_chars, max_chars)
 
 

@@ -1,81 +1,91 @@
 """Page scans: snippets of every stored fetch scored, filtered and ranked for review.
 
-Plan shape for the flagship scan:
+Plan shape:
 
 1. Narrow: html -> body text -> sentence chunks -> wrapped pieces, per row.
 2. One shuffle: copies of a fetch are folded on ``page_id`` (over snippet
    arrays, not html), then snippets are deduplicated inside each array.
-3. Narrow: explode, score with the stored model, apply the rule switches.
-4. Per-page ranking window on ``page_id``; it reuses the partitioning of step 2.
-5. Only the shown flags (at most ``limit`` per page) are typed by the
-   category model.
-
-The page table of steps 1-2 is written once to the shared work folder, so the
-flags and the per-page summary both read it without redoing the HTML work.
+3. Narrow: every snippet is scored by the stored model, and the rules are
+   applied to those it flags.  The result is stored once for a state of the
+   page store and the model; flags, summary, history and the list of all
+   snippets are all read from it.
+4. A ranking window per page.  Only the shown flags (at most ``limit`` per
+   page) are typed by the category model.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nudgescope.functions import rules as R
-from nudgescope.models.classifiers import TextModel
-from nudgescope.operators.snippets import explode_positions
+from nudgescope.models.classifiers import TextModel, run_concurrently
 from nudgescope.plans.pages import line_snippets, snippet_pages
-from nudgescope.models.classifiers import run_concurrently
 from nudgescope.plans.scoring import (
+    BINARY_MODEL_TABLES,
     binary_model,
     category_model,
-    scan_models,
+    label_name,
     type_label,
     with_category,
 )
-from nudgescope.session import run_dir
+from nudgescope.session import job_dir, run_dir, stored
 
 SCAN_THRESHOLD = 0.65
 SCAN_LIMIT = 10
 
 
-def kept_flags(snippets: DataFrame, model: TextModel, threshold: float | None = None,
-               price: bool = True, product: bool = True, low_context: bool = True,
-               benign: bool = True) -> DataFrame:
-    """Positives at or above ``threshold`` (null passes) that no switched-on rule suppresses.
+def score_pages(page_rows: DataFrame, model: TextModel) -> DataFrame:
+    """A row for every snippet of a page table, with its score.
+
+    Adds ``pos``, ``snippet``, ``label``, ``p1`` (the probability of label 1),
+    ``confidence`` (that of the label) and ``reason``, the first false-positive
+    rule that a flagged snippet matches.  A page without snippets keeps one row
+    in which all of these are null.
+    """
+    keys = [c for c in page_rows.columns if c != "snippets"]
+    rows = page_rows.select(*keys, F.posexplode_outer("snippets").alias("_pos", "snippet"))
+    scored = model.scores(rows.withColumn("text", F.coalesce("snippet", F.lit(""))))
+    found = F.col("snippet").isNotNull()
+    flagged = found & (F.col("predicted") == 1)
+    return scored.withColumn("_pressure", F.when(flagged, R.pressure(F.col("text")))).select(
+        *keys, (F.col("_pos") + 1).cast("int").alias("pos"), "snippet",
+        *[F.when(found, F.col(c)).alias(name) for c, name in (("predicted", "label"), ("p1", "p1"), ("confidence", "confidence"))],
+        F.when(flagged, R.suppression_reason(F.col("text"), pressure_col=F.col("_pressure"))).alias("reason"))
+
+
+def is_flag(threshold: float | None) -> Column:
+    """Whether a scored snippet is an unsuppressed positive at or above ``threshold`` (a missing score passes)."""
+    keep = (F.col("label") == 1) & F.col("reason").isNull()
+    return keep if threshold is None else keep & (F.col("p1").isNull() | (F.col("p1") >= threshold))
+
+
+def ranked_flags(scored: DataFrame, threshold: float | None = None) -> DataFrame:
+    """The flags among scored snippets, with ``confidence`` (the probability of label 1) and ``rank``.
 
-    Adds ``confidence`` (probability of label 1) and ``rank`` within the page:
-    confidence descending with null as 0, ties by ``pos``.
+    A page's flags are ranked by confidence, null as 0; ties by ``pos``.
     """
-    scored = model.scores(snippets.withColumnRenamed("snippet", "text")).withColumnRenamed(
-        "text", "snippet")
-    keep = F.col("predicted") == 1
-    if threshold is not None:
-        keep = keep & (F.col("p1").isNull() | (F.col("p1") >= threshold))
-    with_p = scored.where(keep).withColumn("_pressure", R.pressure(F.col("snippet")))
-    reason = R.suppression_reason(F.col("snippet"), price, product, low_context, benign,
-                                  F.col("_pressure"))
-    kept = with_p.where(reason.isNull()).select(
-        *[c for c in snippets.columns], F.col("p1").alias("confidence"))
-    order = Window.partitionBy("page_id").orderBy(
-        F.coalesce(F.col("confidence"), F.lit(0.0)).desc(), F.col("pos").asc())
-    return kept.withColumn("rank", F.row_number().over(order))
-
-
-def _page_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snippet arrays per distinct fetch, written once to the shared work folder."""
-    path = run_dir(spark, data_dir, "tables", "scan_pages")
-    snippet_pages(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    order = Window.partitionBy("page_id").orderBy(F.coalesce(F.col("p1"), F.lit(0.0)).desc(), F.col("pos").asc())
+    return (scored.where(is_flag(threshold)).withColumn("confidence", F.col("p1"))
+            .withColumn("rank", F.row_number().over(order).cast("int")))
+
+
+def scored_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snippet of the page store with its score, computed once and stored."""
+    folder = job_dir(spark, data_dir, "scored_snippets", tables=("crawled_pages", *BINARY_MODEL_TABLES))
+    return spark.read.parquet(stored(spark, folder, lambda path: score_pages(
+        snippet_pages(spark, data_dir), binary_model(spark, data_dir)).write.parquet(path)))
 
 
 def score_snippets(spark: SparkSession, data_dir: str, threshold: float | None = None,
                    price: bool = True, product: bool = True, low_context: bool = True,
                    benign: bool = True) -> DataFrame:
     """Every page snippet scored; unsuppressed positives at or above the threshold, ranked."""
-    pages = snippet_pages(spark, data_dir)
-    snippets = explode_positions(pages, "snippets", "snippet")
-    flags = kept_flags(snippets, binary_model(spark, data_dir), threshold, price, product,
-                       low_context, benign)
-    return flags.select("page_id", "pos", "snippet", "confidence", F.col("rank").cast("int"))
+    scored = scored_snippets(spark, data_dir)
+    if not (price and product and low_context and benign):
+        reason = R.suppression_reason(F.col("snippet"), price, product, low_context, benign)
+        scored = scored.withColumn("reason", F.when(F.col("label") == 1, reason))
+    return ranked_flags(scored, threshold).select("page_id", "pos", "snippet", "confidence", "rank")
 
 
 def top_flags(spark: SparkSession, data_dir: str, limit: int = SCAN_LIMIT,
@@ -86,54 +96,40 @@ def top_flags(spark: SparkSession, data_dir: str, limit: int = SCAN_LIMIT,
                                                       "confidence")
 
 
-def scan_flags(page_rows: DataFrame, scorer: TextModel, typer: TextModel,
-               threshold: float = SCAN_THRESHOLD, limit: int = SCAN_LIMIT) -> DataFrame:
-    """Shown flags ``(page_id, url, rank, snippet, confidence, type_label)`` of a page table."""
-    snippets = explode_positions(page_rows, "snippets", "snippet", keys=("page_id", "url"))
-    flags = kept_flags(snippets, scorer, threshold)
-    shown = flags.where(F.col("rank") <= limit)
-    typed = with_category(shown, typer, text_col="snippet")
+def scan_flags(scored: DataFrame, typer: TextModel, threshold: float = SCAN_THRESHOLD,
+               limit: int = SCAN_LIMIT) -> DataFrame:
+    """Shown flags ``(page_id, url, rank, snippet, confidence, type_label)`` of scored snippets."""
+    shown = ranked_flags(scored, threshold).where(F.col("rank") <= limit)
+    typed = with_category(shown.select("page_id", "url", "rank", "snippet", "confidence"), typer, text_col="snippet")
     return typed.select(
-        "page_id", "url", F.col("rank").cast("int").alias("rank"), "snippet", "confidence",
+        "page_id", "url", "rank", "snippet", "confidence",
         type_label(F.col("category"), F.col("category_confidence"), F.col("snippet")).alias(
             "type_label"))
 
 
-def flag_counts(page_rows: DataFrame, scorer: TextModel,
-                threshold: float = SCAN_THRESHOLD) -> DataFrame:
-    """Kept flags per page ``(page_id, n_flags)``, for pages with at least one."""
-    snippets = explode_positions(page_rows, "snippets", "snippet")
-    scored = scorer.scores(snippets.withColumnRenamed("snippet", "text"))
-    keep = (F.col("predicted") == 1) & (F.col("p1").isNull() | (F.col("p1") >= threshold))
-    with_p = scored.where(keep).withColumn("_pressure", R.pressure(F.col("text")))
-    reason = R.suppression_reason(F.col("text"), pressure_col=F.col("_pressure"))
-    return with_p.where(reason.isNull()).groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("n_flags"))
+def page_counts(scored: DataFrame, threshold: float = SCAN_THRESHOLD) -> DataFrame:
+    """One row per page with ``n_snippets`` and ``n_flags``; the page's other columns stay."""
+    keys = [c for c in ("url", "status", "host", "fetched_at") if c in scored.columns]
+    return scored.groupBy("page_id").agg(
+        *[F.any_value(c).alias(c) for c in keys], F.count("snippet").alias("n_snippets"),
+        F.count_if(is_flag(threshold)).alias("n_flags"))
 
 
-def scan_summary_of(page_rows: DataFrame, counts: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
+def scan_summary_of(scored: DataFrame, threshold: float = SCAN_THRESHOLD, limit: int = SCAN_LIMIT) -> DataFrame:
     """One row per page: snippets reviewed, flags found and shown, whether review is needed."""
-    joined = page_rows.select("page_id", "url", "status", F.size("snippets").alias("n_snippets")) \
-        .join(counts, "page_id", "left")
-    n_flags = F.coalesce(F.col("n_flags"), F.lit(0)).cast("long")
-    return joined.select(
-        "page_id", "url", "status", F.col("n_snippets").cast("long").alias("n_snippets"),
-        n_flags.alias("n_flags"), F.least(n_flags, F.lit(limit)).cast("long").alias("n_shown"),
-        (n_flags > 0).alias("needs_review"))
+    return page_counts(scored, threshold).select(
+        "page_id", "url", "status", "n_snippets", "n_flags",
+        F.least("n_flags", F.lit(limit)).cast("long").alias("n_shown"), (F.col("n_flags") > 0).alias("needs_review"))
 
 
 def scan(spark: SparkSession, data_dir: str, threshold: float = SCAN_THRESHOLD,
          limit: int = SCAN_LIMIT, out_dir: str | None = None) -> str:
     """Run the batch scan and publish ``flags`` and ``summary``; returns their folder."""
     out_dir = out_dir or run_dir(spark, data_dir, "published", "scan")
-    # The page table and the two models are independent: build them side by
-    # side, so the HTML work fills the cores the short model jobs leave idle.
-    (scorer, typer), page_rows = run_concurrently(
-        lambda build: build(spark, data_dir), [scan_models, _page_table])
-    scan_flags(page_rows, scorer, typer, threshold, limit).write.mode("overwrite").parquet(
-        f"{out_dir}/flags")
-    scan_summary_of(page_rows, flag_counts(page_rows, scorer, threshold), limit).write.mode(
-        "overwrite").parquet(f"{out_dir}/summary")
+    # The scores need only one of the two models, so the other is fitted meanwhile.
+    scored, typer = run_concurrently(lambda build: build(spark, data_dir), [scored_snippets, category_model])
+    scan_flags(scored, typer, threshold, limit).write.mode("overwrite").parquet(f"{out_dir}/flags")
+    scan_summary_of(scored, threshold, limit).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return out_dir
 
 
@@ -145,8 +141,28 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored fetch: snippets reviewed, flags found and shown, and whether review is needed."""
-    out_dir = scan(spark, data_dir)
-    return spark.read.parquet(f"{out_dir}/summary")
+    return scan_summary_of(scored_snippets(spark, data_dir))
+
+
+def scan_all_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored snippet but the suppressed ones, so that reviewers also see what the model passed.
+
+    Within a page, flagged snippets come first, then the surest.
+    """
+    order = Window.partitionBy("page_id").orderBy(F.desc("label"), F.desc("confidence"), "pos")
+    return scored_snippets(spark, data_dir).where("snippet is not null and reason is null").select(
+        "page_id", "pos", "url", "snippet", "label", label_name(F.col("label")).alias("label_name"), "confidence",
+        F.row_number().over(order).cast("int").alias("rank"))
+
+
+def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and week of fetching (from Monday, UTC): pages, pages to review and the share of flagged snippets."""
+    in_utc = F.to_utc_timestamp("fetched_at", F.current_timezone())
+    pages = page_counts(scored_snippets(spark, data_dir))
+    return pages.groupBy("host", F.date_trunc("week", in_utc).cast("date").alias("week_start")).agg(
+        F.count("*").alias("n_pages"), F.count_if(F.col("n_flags") > 0).alias("n_review"),
+        F.sum("n_snippets").alias("n_snippets"), F.sum("n_flags").alias("n_flags")).withColumn(
+        "flagged_share", F.try_divide(F.col("n_flags"), F.col("n_snippets")))
 
 
 def scan_page_lines(spark: SparkSession, data_dir: str, threshold: float = SCAN_THRESHOLD,

@@ -10,16 +10,8 @@ from nudgescope.sources.exports import SCHEMAS, read_table
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored fetches ``(page_id, url, html)``; copies of a fetch are not removed here."""
-    return read_table(spark, data_dir, "crawled_pages").select("page_id", "url", "html")
-
-
-def stream_pages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The page store as a stream of arriving fetches (a parquet folder or file)."""
-    reader = spark.readStream.schema(SCHEMAS["crawled_pages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select("page_id", "url", "html")
+    """Stored fetches; copies of a fetch are not removed here."""
+    return read_table(spark, data_dir, "crawled_pages").select("page_id", "url", "host", "fetched_at", "html")
 
 
 def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

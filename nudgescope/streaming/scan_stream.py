@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgescope.plans.pages import snippet_table
-from nudgescope.plans.scan import SCAN_LIMIT, SCAN_THRESHOLD, scan_flags
-from nudgescope.plans.scoring import scan_models
+from nudgescope.plans.scan import SCAN_LIMIT, SCAN_THRESHOLD, scan_flags, score_pages
+from nudgescope.plans.scoring import BINARY_MODEL_TABLES, CATEGORY_MODEL_TABLES, scan_models
 from nudgescope.session import is_folder, job_dir
 from nudgescope.sources.exports import SCHEMAS
 
@@ -38,7 +38,7 @@ def start_scan_stream(spark: SparkSession, pages_dir: str, out_dir: str, checkpo
     pages = reader.parquet(pages_dir).select("page_id", "url", "html")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flags = scan_flags(snippet_table(batch), scorer, typer, threshold, limit)
+        flags = scan_flags(score_pages(snippet_table(batch), scorer), typer, threshold, limit)
         flags.write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
 
     writer = (pages.writeStream.foreachBatch(write_batch)
@@ -60,17 +60,22 @@ def scan_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan the page store as a stream until everything available is done; return the flags.
 
-    Models come from the store (trained and stored when absent) and stay fixed
-    for the run.  Progress lives in the checkpoint, so a rerun resumes where
-    the last one stopped.
+    Models come from the store (trained and stored when absent).  Progress
+    lives in the checkpoint, so a rerun resumes where the last one stopped and
+    reads only what has arrived since.  A stream belongs to its page store and
+    to the tables behind its models: if those change, all pages are scanned
+    again, so that one output never mixes the flags of different models.
     """
-    base = job_dir(spark, data_dir, "stream")
+    # The page store is one file or, as large tables are, a folder of files.
+    table = f"{data_dir.rstrip('/')}/crawled_pages.parquet"
+    grows = is_folder(spark, table)
+    files = (table, "*.parquet") if grows else (data_dir, "crawled_pages.parquet")
+    # A folder takes in new files; a single file that is replaced is another store.
+    tables = (*BINARY_MODEL_TABLES, *CATEGORY_MODEL_TABLES, *([] if grows else ["crawled_pages"]))
+    base = job_dir(spark, data_dir, "stream", tables=tables)
     out_dir = out_dir or f"{base}/flags"
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
     scorer, typer = scan_models(spark, data_dir)
-    # The page store is one file or, as large tables are, a folder of files.
-    table = f"{data_dir.rstrip('/')}/crawled_pages.parquet"
-    files = (table, "*.parquet") if is_folder(spark, table) else (data_dir, "crawled_pages.parquet")
     query = start_scan_stream(spark, files[0], out_dir, checkpoint_dir, scorer, typer, file_glob=files[1],
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from nudgescope.plans.scan import kept_flags
+from nudgescope.plans.scan import ranked_flags, score_pages
 
 
 class FixedScores:
@@ -18,7 +18,7 @@ class FixedScores:
         self.scored = spark.createDataFrame(rows, "text string, predicted int, p1 double")
 
     def scores(self, df, prefix: str = ""):
-        return df.join(F.broadcast(self.scored), "text", "left")
+        return df.join(F.broadcast(self.scored), "text", "left").withColumn("confidence", F.col("p1"))
 
 
 def test_threshold_inclusive_null_passes_ties_by_pos(spark):
@@ -30,7 +30,8 @@ def test_threshold_inclusive_null_passes_ties_by_pos(spark):
         (1, 5, "Limited offer for members"),
         (2, 1, "Our store opens at nine"),
     ]
-    df = spark.createDataFrame(snippets, "page_id long, pos int, snippet string")
+    df = (spark.createDataFrame(snippets, "page_id long, pos int, snippet string").groupBy("page_id")
+          .agg(F.sort_array(F.collect_list(F.struct("pos", "snippet"))).alias("s")).select("page_id", F.col("s.snippet").alias("snippets")))
     model = FixedScores(spark, {
         "Hurry, offer ends soon": (1, 0.65),
         "Last chance to join today": (1, None),
@@ -39,6 +40,6 @@ def test_threshold_inclusive_null_passes_ties_by_pos(spark):
         "Limited offer for members": (1, 0.65),
         "Our store opens at nine": (0, 0.10),
     })
-    got = kept_flags(df, model, threshold=0.65).orderBy("page_id", "rank").collect()
+    got = ranked_flags(score_pages(df, model), threshold=0.65).orderBy("page_id", "rank").collect()
     assert [(r["page_id"], r["pos"], r["rank"]) for r in got] == [(1, 1, 1), (1, 5, 2), (1, 2, 3)]
     assert got[2]["confidence"] is None

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from nudgescope.operators.snippets import explode_positions
 from nudgescope.plans.pages import snippet_pages
-from nudgescope.plans.scan import kept_flags
+from nudgescope.plans.scan import ranked_flags, score_pages
 from nudgescope.plans.scoring import binary_model
 
 
@@ -19,9 +18,7 @@ def test_page_table_has_one_exchange_and_no_python(spark, small_dir):
 
 
 def test_flags_rank_within_pages_without_python(spark, small_dir):
-    pages = snippet_pages(spark, small_dir)
-    snippets = explode_positions(pages, "snippets", "snippet")
-    flags = kept_flags(snippets, binary_model(spark, small_dir), threshold=0.65)
+    flags = ranked_flags(score_pages(snippet_pages(spark, small_dir), binary_model(spark, small_dir)), threshold=0.65)
     plan = _plan(flags)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SinglePartition" not in plan
