@@ -8,7 +8,8 @@ index the category names in alphabetical order, so a probability tie goes to
 the alphabetically first category.
 
 * Logistic Regression: L2 penalty with C = 1, which is ``regParam = 1/n``
-  without standardisation, unpenalised intercept, up to 1,000 iterations.
+  without standardisation, unpenalised intercept.  With more than two classes,
+  all are fitted together in few passes.
 * Naive Bayes: multinomial on TF-IDF weights with add-one smoothing; the class
   prior is the plain share ``n_c / n`` (MLlib smooths it, so the scores are
   shifted back in a small stage).
@@ -42,7 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgescope.models.features import TfidfFeaturizer
-from nudgescope.models.svm import fit_squared_hinge, margin_model
+from nudgescope.models.linear import fit_softmax, fit_squared_hinge, linear_model
 from nudgescope.operators.sampling import stratified_folds
 
 MODEL_NAMES = ["Logistic Regression", "Linear SVM", "Naive Bayes", "Decision Tree", "Random Forest"]
@@ -208,10 +209,11 @@ def _fit_calibrated_svm(train: DataFrame, n_classes: int, key: str, n_folds: int
         seen = [p for p in problems if outside(p[0], lambda c: c == p[1]) and outside(p[0], lambda c: c != p[1])]
         if not seen:
             raise ValueError("an SVM needs rows of two classes at least")
-        n_features = folded.select("features").first()["features"].size
-        weights = np.zeros((len(problems), n_features + 1))
-        weights[[problems.index(p) for p in seen]] = fit_squared_hinge(folded, seen, n_features)
-        margins = margin_model(train.sparkSession, weights, "_svm_margins")
+        fitted = fit_squared_hinge(folded, seen)
+        weights = np.zeros((len(problems), fitted.shape[1]))
+        weights[[problems.index(p) for p in seen]] = fitted
+        # Only the margins are wanted of this stage.
+        margins = linear_model(train.sparkSession, weights).setRawPredictionCol("_svm_margins").setProbabilityCol("").setPredictionCol("")
         held_out = margins.transform(folded).select(F.explode(F.array(*[
             F.struct(F.lit(i).alias("group"), F.lit(f).alias("held_out"), F.col("fold"),
                      vector_to_array(F.col("_svm_margins"))[i].alias("margin"),
@@ -247,6 +249,8 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
                    settings: dict | None = None) -> list:
     """Fit one named classifier on ``(features, label_index)``; returns its stages."""
     s = settings or {}
+    if name == "Logistic Regression" and n_classes > 2:
+        return [linear_model(train.sparkSession, fit_softmax(train.withColumn("fold", F.lit(0)), n_classes))]
     if name == "Logistic Regression":
         n = train.count()
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
