@@ -17,30 +17,45 @@ from nudgescope.llm.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and whose host is not rejected."""
+    """Documents that pass the quality rules and whose host is not rejected.
+
+    A missing text has no words and is rejected; documents without a source form one host.
+    """
     return quality.judge(quality.measure(docs)).where("kept").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    Empty and missing texts are near duplicates of nothing.  Ids may be missing or repeated.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark; those made up of them for the most part go.
+
+    Missing texts stay as they are.
+    """
     return decontaminate.decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and again as often as its source's target asks for."""
+    """Every document once, and again as often as its source's target asks for.
+
+    Documents without a source form a source of their own; documents without words stay once.
+    """
     mixed = mixing.mix_sources(mixing.draw_keys(docs), min_epochs=1)
     return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in random order over 16 shards."""
-    placed = sharding.shard(docs)
-    return placed.select("doc.*", "shard", "slot")
+    """The documents in random order over 16 shards.
+
+    ``shard`` and ``slot`` take the place of columns of that name, whatever their case.
+    """
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return sharding.shard(docs).select(*own, "shard", "slot")
 
 
 STAGES = [
