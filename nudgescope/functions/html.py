@@ -14,14 +14,15 @@ is narrow and scales with the number of pages.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from html import entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nudgescope.functions.text import EDGE_WHITESPACE, clean
 
-# Characters of html that the flat reading looks at.
-FLAT_TEXT_MAX_CHARS = 2_000_000
-
 # Comments and the two raw-text elements, matched left to right so that
 # whichever starts first wins, as in a parser.  An unclosed one runs to the end.
 COMMENT_OR_RAW_TEXT = (
@@ -49,20 +50,14 @@ BODY_SKIPPED = ["head", "title", "noscript", "template", "svg", "canvas", "ifram
 FLAT_SKIPPED = ["noscript", "svg", "canvas"]
 NODE_SKIPPED = ["noscript", "svg", "iframe"]
 
-# Named character references decoded after tags are gone; '&amp;' must be last.
-NAMED_ENTITIES = [
-    ("&nbsp;", "\u00a0"), ("&quot;", '"'), ("&QUOT;", '"'), ("&apos;", "'"),
-    ("&lt;", "<"), ("&LT;", "<"), ("&gt;", ">"), ("&GT;", ">"),
-    ("&copy;", "©"), ("&COPY;", "©"), ("&reg;", "®"), ("&REG;", "®"),
-    ("&trade;", "™"), ("&middot;", "·"), ("&hellip;", "…"),
-    ("&ndash;", "–"), ("&mdash;", "—"), ("&lsquo;", "‘"),
-    ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
-    ("&bull;", "•"), ("&euro;", "€"), ("&pound;", "£"),
-    ("&laquo;", "«"), ("&raquo;", "»"), ("&times;", "×"),
-    ("&amp;", "&"), ("&AMP;", "&"),
-]
+# A character reference: a number, or a name that may lack its semicolon.
+REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?"
 
-NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+# The few old names that are also read without a semicolon, and then end where the longest of them does.
+_OPEN_NAMES = "^(" + "|".join(sorted((n for n in entities.html5 if not n.endswith(";")), key=lambda n: (-len(n), n))) + ")"
+
+# Numbers from 128 to 159 stand for the characters of Windows-1252, where it has one.
+_WINDOWS_1252 = [bytes([b]).decode("cp1252", errors="ignore") or chr(b) for b in range(0x80, 0xA0)]
 
 # Separator put where a tag was in the node reading; U+0000 never occurs in text.
 _NODE_SEP = "\u0000"
@@ -99,33 +94,46 @@ def _drop_elements(c: Column, names: list[str], gap: str) -> Column:
     return F.when(c.rlike(tag), F.aggregate(steps, start, step, lambda seen: seen["text"])).otherwise(c)
 
 
-def _code_point_to_string(code: Column) -> Column:
-    valid = (code >= 1) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    as_text = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(valid, as_text).otherwise(F.lit("\ufffd"))
+def _names() -> Column:
+    """All names of characters, in a map for each first letter."""
+    names: dict[str, dict[str, str]] = defaultdict(dict)
+    for name, value in entities.html5.items():
+        names[name[0]][name] = value
+    return F.from_json(F.lit(json.dumps(names)), "map<string, map<string, string>>")
+
+
+def _named(name: Column) -> Column:
+    """The character with a name, or null; behind an old name without a semicolon, the rest stays."""
+    of = lambda n: F.try_element_at(F.try_element_at(_names(), F.substring(n, 1, 1)), n)
+    start = F.regexp_extract(name, _OPEN_NAMES, 1)
+    return F.coalesce(of(name), F.when(start != "", F.concat(of(start), F.substring(name, F.length(start) + 1, F.length(name)))))
+
+
+def _numbered(digits: Column, base: int) -> Column:
+    """The character with a number; none for control characters and such that are no characters."""
+    plain = F.regexp_replace(digits, "^0+", "")
+    code = F.when(F.length(plain) > 7, 0x110000).when(plain == "", 0).otherwise(F.conv(plain, base, 10).cast("int"))
+    no_character = (code.between(0x01, 0x08) | code.between(0x0E, 0x1F) | code.isin(0x0B, 0x7F) | code.between(0xFDD0, 0xFDEF)
+                    | (code.bitwiseAND(0xFFFE) == 0xFFFE))
+    return (F.when((code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF), "\ufffd")
+            .when(code.between(0x80, 0x9F), F.get(F.array(*map(F.lit, _WINDOWS_1252)), code - 0x80))
+            .when(no_character, "")
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode numeric references (&#233; &#xE9;) and the named table above."""
-    refs = F.regexp_extract_all(c, F.lit(NUMERIC_ENTITY), 1)
-    pieces = F.split(c, NUMERIC_ENTITY, -1)
-    decoded = F.transform(
-        refs,
-        lambda r: _code_point_to_string(
-            F.when(
-                F.lower(F.substring(r, 1, 1)) == "x",
-                F.conv(F.substring(r, 2, 16), 16, 10).cast("int"),
-            ).otherwise(r.cast("int"))
-        ),
-    )
-    joined = F.array_join(
-        F.zip_with(pieces, decoded, lambda p, d: F.concat(p, F.coalesce(d, F.lit("")))),
-        "",
-    )
-    out = F.when(F.instr(c, "&#") > 0, joined).otherwise(c)
-    for name, value in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(value))
-    return out
+    """Every character reference, by name or number, replaced once by its character; unknown names stay."""
+    def decoded(reference: Column) -> Column:
+        body = F.substring(reference, 2, 2**30)
+        digits = F.rtrim(body, F.lit(";"))
+        return F.coalesce(
+            F.when(body.rlike("^#[xX]"), _numbered(F.substring(digits, 3, 2**30), 16))
+            .when(body.startswith("#"), _numbered(F.substring(digits, 2, 2**30), 10))
+            .otherwise(_named(body)), reference)
+
+    found = F.transform(F.regexp_extract_all(c, F.lit(REFERENCE), F.lit(0)), decoded)
+    joined = F.array_join(F.zip_with(F.split(c, REFERENCE, -1), found, lambda text, d: F.concat(text, F.coalesce(d, F.lit("")))), "")
+    return F.when(F.instr(c, "&") > 0, joined).otherwise(c)
 
 
 def _without_hidden(html: Column, skipped: list[str], gap: str = "") -> Column:
@@ -153,10 +161,9 @@ def body_text(html: Column) -> Column:
     return F.array_join(body_lines(html), "\n")
 
 
-def flat_text(html: Column, max_chars: int = FLAT_TEXT_MAX_CHARS) -> Column:
+def flat_text(html: Column) -> Column:
     """Text content on one cleaned line; every tag boundary becomes a space."""
-    c = F.substring(F.coalesce(html, F.lit("")), 1, max_chars)
-    c = _without_hidden(c, FLAT_SKIPPED, " ")
+    c = _without_hidden(html, FLAT_SKIPPED, " ")
     c = F.regexp_replace(c, ANY_TAG, " ")
     return clean(decode_entities(c))
 
