@@ -99,7 +99,7 @@ def telling_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     ``values``, the identifiers of each text.  Copies of a text count once.
     """
     copies = found.groupBy("text_hash").agg(F.count("*").alias("n_copies")).checkpoint()
-    n_texts = float(copies.count())
+    n_texts = float(max(copies.count(), 1))
     holders = found.select("text_hash", F.explode("values").alias("value")).distinct().checkpoint()
     recurring = holders.groupBy("value").agg(F.count("*").alias("n_value")).where("n_value > 1").checkpoint()
     # A term in more texts than this stays below the threshold even if it is in all texts with the identifier.

@@ -5,15 +5,18 @@ equal payload), the request and the metadata of the fetch.  Request and metadata
 name the response's record in ``WARC-Concurrent-To``; reading joins them by it.
 
 Payloads are texts in UTF-8, so records are written by Spark's text writer with
-the record end as line separator: an archive is a folder of uncompressed WARC
-files.  Reading follows ``Content-Length`` and never searches payloads.
+the record end as line separator: an archive is a folder of gzipped WARC files.
+Reading unpacks them bit by bit, follows ``Content-Length`` and never searches payloads.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,10 @@ from nudgescope.llm.tables import join_small, read_table
 VERSION = "WARC/1.1"
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 1500
+# A revisit in the sense of the standard: its payload has the same digest as one stored before.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Records are handed on once their contents take so many characters.
+BATCH_CHARS = 8_000_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, target_uri string, refers_to string, "
                  "payload_digest string, content_type string, content string")
@@ -47,65 +54,69 @@ def _record(kind: str | Column, record_id: Column, content: Column, content_type
 
 
 def find_originals(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Adds ``payload_digest``, ``payload_bytes`` and ``original_id`` to pages of ``page_id``, ``url`` and ``html``.
+    """Adds ``payload_digest``, ``payload_bytes`` and ``original`` to pages of ``page_id``, ``url`` and ``html``.
 
-    ``original_id`` is the smallest ``page_id`` with an equal payload of at
-    least ``min_bytes`` bytes, where that is another page.  A missing payload
-    is an empty one.
+    ``original`` has the smallest ``page_id`` with an equal payload of at least
+    ``min_bytes`` bytes, and its ``url``, where that is another page.  A missing
+    payload is an empty one; a page without an id is never an original.
     """
     payload = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", "url", payload.alias("html")).withColumns(
         {"payload_digest": base32_sha1(F.col("html")), "payload_bytes": F.octet_length("html").cast("long")})
     # Only payloads that more than one page has take part in the join.
     originals = digested.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
-        F.min("page_id").alias("original_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+        F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     return join_small(digested, originals, "payload_digest").withColumn(
-        "original_id", F.when(F.col("original_id") != F.col("page_id"), F.col("original_id")))
+        "original", F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original")))
 
 
-def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, date: datetime | None = None) -> None:
     """Writes three records for every row of ``page_id``, ``url`` and ``html`` to new WARC files below ``path``.
 
     A page whose payload another page with a smaller id has becomes a revisit,
     with no payload of its own.  Repeated rows become captures of their own.
+    Records carry ``date``, by default the time of the call.
     """
+    written = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     found = find_originals(pages, min_bytes)
     named = found.withColumn("capture", F.expr("uuid()"))
-    urn = lambda part: F.concat(F.lit("<urn:uuid:"), F.expr(f"uuid()") if part else F.col("capture"), F.lit(">"))
-    revisit = F.col("original_id").isNotNull()
+    urn = lambda part: F.concat(F.lit("<urn:uuid:"), F.expr("uuid()") if part else F.col("capture"), F.lit(">"))
+    revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"),
                     F.when(revisit, "").otherwise(F.col("html")))
     fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id")),
                          F.concat(F.lit("payload-length: "), F.col("payload_bytes")),
-                         F.concat(F.lit("original-page-id: "), F.col("original_id")))
-    uri = {"WARC-Target-URI": F.col("url")}
+                         F.concat(F.lit("original-page-id: "), F.col("original.page_id")))
+    uri = {"WARC-Date": F.lit(written), "WARC-Target-URI": F.col("url")}
     linked = uri | {"WARC-Concurrent-To": urn(False)}
     records = F.array(
         _record(F.when(revisit, "revisit").otherwise("response"), urn(False), http, "application/http; msgtype=response",
-                uri | {"WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("payload_digest"))}),
+                uri | {"WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("payload_digest")),
+                       "WARC-Profile": F.when(revisit, REVISIT_PROFILE), "WARC-Refers-To-Target-URI": F.col("original.url"),
+                       "WARC-Refers-To-Date": F.when(revisit, written)}),
         _record("request", urn(True), F.lit("GET / HTTP/1.1\r\n\r\n"), "application/http; msgtype=request", linked),
         _record("metadata", urn(True), fields, "application/warc-fields", linked))
     (named.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of one WARC file, in order."""
-    at = 0
-    while (end := archive.find(b"\r\n\r\n", at)) >= 0:
-        version, *lines = archive[at:end].decode("utf-8").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
-        at = start + int(headers["Content-Length"])
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked WARC file, in order."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one should start: {version[:40]!r}")
+        headers = {}
+        while (line := archive.readline().decode("utf-8").rstrip("\r\n")):
+            name, value = line.split(": ", 1)
+            headers[name] = value
+        content = archive.read(int(headers["Content-Length"])).decode("utf-8")
+        archive.read(len(RECORD_END))
         yield {
             "record_id": headers["WARC-Record-ID"], "record_type": headers["WARC-Type"],
             "concurrent_to": headers.get("WARC-Concurrent-To"), "target_uri": headers.get("WARC-Target-URI"),
-            "refers_to": headers.get("WARC-Refers-To"), "payload_digest": headers.get("WARC-Payload-Digest"),
-            "content_type": headers.get("Content-Type"), "content": archive[start:at].decode("utf-8"),
+            "refers_to": headers.get("WARC-Refers-To-Target-URI"), "payload_digest": headers.get("WARC-Payload-Digest"),
+            "content_type": headers.get("Content-Type"), "content": content,
         }
-        at += len(RECORD_END)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +126,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive in batch["content"]:
-                yield pd.DataFrame(list(parse_records(gzip.decompress(archive))), columns=columns)
+                rows, size = [], 0
+                for record in parse_records(gzip.open(io.BytesIO(archive))):
+                    rows.append(record)
+                    size += len(record["content"])
+                    if size >= BATCH_CHARS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+                yield pd.DataFrame(rows, columns=columns)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, RECORD_SCHEMA)
 

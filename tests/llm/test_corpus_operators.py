@@ -1,14 +1,17 @@
 """Operators that compare texts with each other, checked against brute force on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
+import os
 import random
 from collections import Counter
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 
-from nudgescope.llm import near_duplicates, repeats, warc
+from nudgescope.llm import near_duplicates, privacy, repeats, warc
 from nudgescope.llm.components import connected_components
 from nudgescope.llm.suffixes import sort_suffixes
 
@@ -125,7 +128,7 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, max_class):
 
 def test_captures_are_read_back_whole(spark, tmp_path):
     # Made-up pages; one holds the text of a WARC record.
-    pages = [(3, "http://a/x", "same"), (1, "http://a/y", "same"), (2, None, None), (5, "http://b/", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (4, "u\r\nv", "é" * 9), (6, "http://c/", "")]
+    pages = [(3, "http://a/x", "same"), (1, "http://a/y", "same"), (2, None, None), (5, "http://b/", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (4, "u\r\nv", "é" * 9), (6, "http://c/", ""), (None, "http://d/", "same")]
     path = str(tmp_path / "archive")
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
     captures = warc.assemble_captures(warc.read_records(spark, path))
@@ -136,5 +139,23 @@ def test_captures_are_read_back_whole(spark, tmp_path):
         assert rows[page_id].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert rows[page_id].payload_bytes == len(payload)
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
-        1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("response", None), 6: ("revisit", 2)}
+        1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("response", None), 6: ("revisit", 2), None: ("revisit", 1)}
     assert all(r.payload_intact is not False for r in rows.values())
+
+
+def test_records_have_the_headers_of_the_standard(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    pages = spark.createDataFrame([(1, "http://a/", "same"), (2, "http://b/", "same")], "page_id long, url string, html string")
+    warc.write_archive(pages, path, date=datetime(2026, 3, 1, 12, tzinfo=timezone.utc))
+    records = [record for name in os.listdir(path) if name.endswith(".gz") for record in gzip.open(f"{path}/{name}").read().split(b"\r\n\r\n") if record.startswith(b"WARC/1.1\r\n")]
+    assert len(records) == 6
+    heads = [dict(line.split(": ", 1) for line in record.decode().split("\r\n")[1:]) for record in records]
+    assert all({"WARC-Type", "WARC-Record-ID", "Content-Length"} <= set(h) and h["WARC-Date"] == "2026-03-01T12:00:00Z" for h in heads)
+    assert len({h["WARC-Record-ID"] for h in heads}) == 6
+    revisits = [h for h in heads if h["WARC-Type"] == "revisit"]
+    assert [(h["WARC-Profile"], h["WARC-Refers-To-Target-URI"]) for h in revisits] == [(warc.REVISIT_PROFILE, "http://a/")]
+
+
+def test_operators_take_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert privacy.sanitise(docs).columns == docs.columns and privacy.sanitise(docs).count() == 0
