@@ -156,7 +156,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     # One place for each kind of surroundings of an anchor that has several kinds.
     varied = places.where("least != most and named.text_hash = text_hash and named.first = first")
     listed = varied.groupBy("text_hash").agg(F.collect_set(F.struct("anchor", "first", "more")).alias("places"))
-    surroundings = join_small(texts, listed, "text_hash").where("places is not null").mapInPandas(
+    # Texts are shuffled to this table at every size, so that the cost grows evenly.
+    surroundings = join_small(texts, listed, "text_hash", max_broadcast_chars=0).where("places is not null").mapInPandas(
         _surroundings, "anchor long, text_hash long, first long, covered binary")
     large = varied.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MAX_CLASS)
     split = join_small(surroundings, large, "anchor")
@@ -186,7 +187,8 @@ def _kept(text: str | None, runs) -> tuple[bytes, int, int]:
 
 def _with_runs(docs: DataFrame) -> DataFrame:
     runs = repeated_starts(docs).groupBy("text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return join_small(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")), runs, "text_hash")
+    return join_small(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")), runs, "text_hash",
+                      max_broadcast_chars=0)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
