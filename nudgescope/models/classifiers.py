@@ -245,6 +245,18 @@ def _fit_naive_bayes(train: DataFrame, n_classes: int) -> list:
                                     numClasses=len(pi))]
 
 
+# Growing trees is heavier work per row than a solver's pass, so small tables are dealt out further for it.
+ROWS_PER_TREE_PARTITION = 500
+SMALL_TREE_PARTITIONS = 32
+
+
+def _tree_table(train: DataFrame, key: str) -> DataFrame:
+    """The training rows in partitions for growing trees; these too depend on the rows alone."""
+    n = train.count()
+    wanted = max(-(-n // ROWS_PER_TRAINING_PARTITION), min(SMALL_TREE_PARTITIONS, -(-n // ROWS_PER_TREE_PARTITION)), 1)
+    return train.repartition(wanted, key).sortWithinPartitions(key)
+
+
 def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
                    settings: dict | None = None) -> list:
     """Fit one named classifier on ``(features, label_index)``; returns its stages."""
@@ -265,13 +277,13 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
     if name == "Decision Tree":
         dt = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                     maxDepth=s.get("tree_depth", 25), impurity="gini", seed=SEED)
-        return [dt.fit(train)]
+        return [dt.fit(_tree_table(train, key))]
     if name == "Random Forest":
         rf = RandomForestClassifier(featuresCol="features", labelCol="label_index",
                                     numTrees=s.get("forest_trees", 150),
                                     maxDepth=s.get("forest_depth", 30), impurity="gini",
                                     featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED)
-        return [rf.fit(train)]
+        return [rf.fit(_tree_table(train, key))]
     raise ValueError(f"unknown model name {name!r}; expected one of {MODEL_NAMES}")
 
 
