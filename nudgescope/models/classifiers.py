@@ -259,16 +259,24 @@ def _tree_table(train: DataFrame, key: str) -> DataFrame:
 
 def fit_classifier(name: str, train: DataFrame, n_classes: int, key: str,
                    settings: dict | None = None) -> list:
-    """Fit one named classifier on ``(features, label_index)``; returns its stages."""
+    """Fit one named classifier on ``(features, label_index)``; returns its stages.
+
+    Of the settings, ``lr_c`` is the inverse regularisation of a logistic
+    regression and ``class_costs`` what each class's rows count in it.
+    """
     s = settings or {}
     if name == "Logistic Regression" and n_classes > 2:
-        return [linear_model(train.sparkSession, fit_softmax(train.withColumn("fold", F.lit(0)), n_classes))]
+        costs = s.get("lr_c", 1.0) * np.array(s.get("class_costs", [1.0] * n_classes))
+        return [linear_model(train.sparkSession, fit_softmax(train.withColumn("fold", F.lit(0)), n_classes, costs))]
     if name == "Logistic Regression":
         n = train.count()
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
-                                regParam=1.0 / max(n, 1), elasticNetParam=0.0,
+                                regParam=1.0 / (s.get("lr_c", 1.0) * max(n, 1)), elasticNetParam=0.0,
                                 standardization=False, maxIter=s.get("lr_max_iter", 1000),
                                 family="binomial" if n_classes == 2 else "multinomial")
+        if "class_costs" in s:
+            cost = F.get(F.array(*map(F.lit, s["class_costs"])), F.col("label_index").cast("int"))
+            return [lr.setWeightCol("cost").fit(train.withColumn("cost", cost))]
         return [lr.fit(train)]
     if name == "Naive Bayes":
         return _fit_naive_bayes(train, n_classes)
@@ -379,7 +387,7 @@ def fit_classifiers(names: list[str], vectors: DataFrame, classes: list, key: st
 def fit_text_models(names: list[str], train: DataFrame, key: str, label_col: str = "label",
                     settings: dict | None = None) -> dict[str, TextModel]:
     """Fit one featurizer and several classifiers on texts; the models score rows that have a ``text``."""
-    features = TfidfFeaturizer().fit(train, key)
+    features = TfidfFeaturizer(max_words=(settings or {}).get("max_words", 2)).fit(train, key)
     classes = [0, 1] if label_col == "label" else label_classes(train, label_col)
     models = fit_classifiers(names, features.transform(train), classes, key, label_col, settings)
     return {name: m.after(features) for name, m in models.items()}

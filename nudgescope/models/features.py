@@ -41,8 +41,8 @@ def default_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def term_stages(text_col: str = "text", stop_words: list[str] | None = None) -> list:
-    """Stages that add ``_terms``: unigrams then bigrams of the filtered tokens."""
+def term_stages(text_col: str = "text", stop_words: list[str] | None = None, max_words: int = 2) -> list:
+    """Stages that add ``_terms``: unigrams then bigrams of the filtered tokens; with ``max_words`` 1, unigrams alone."""
     words = stop_words if stop_words is not None else default_stop_words()
     return [
         RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN,
@@ -50,21 +50,21 @@ def term_stages(text_col: str = "text", stop_words: list[str] | None = None) ->
         StopWordsRemover(inputCol="_tokens", outputCol="_words", stopWords=words,
                          caseSensitive=False, locale="en_US"),
         NGram(n=2, inputCol="_words", outputCol="_bigrams"),
-        SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {'concat(_words, _bigrams)' if max_words == 2 else '_words'} AS _terms FROM __THIS__"),
     ]
 
 
 def with_terms(df: DataFrame, text_col: str = "text",
-               stop_words: list[str] | None = None) -> DataFrame:
+               stop_words: list[str] | None = None, max_words: int = 2) -> DataFrame:
     """``df`` with an array column ``_terms``."""
-    return PipelineModel(stages=term_stages(text_col, stop_words)).transform(df)
+    return PipelineModel(stages=term_stages(text_col, stop_words, max_words)).transform(df)
 
 
 def term_counts(df: DataFrame, key: str, text_col: str = "text",
-                stop_words: list[str] | None = None) -> DataFrame:
+                stop_words: list[str] | None = None, max_words: int = 2) -> DataFrame:
     """Long form ``(key, term, n)``: how often each term occurs in each row."""
     cols = [key] if key == text_col else [key, text_col]
-    terms = with_terms(df.select(*cols), text_col, stop_words)
+    terms = with_terms(df.select(*cols), text_col, stop_words, max_words)
     return (terms.select(key, F.explode("_terms").alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("n")))
 
@@ -103,7 +103,8 @@ class TfidfFeaturizer:
 
     def __init__(self, text_col: str = "text", output_col: str = "features",
                  stop_words: list[str] | None = None, min_df: int = MIN_DF,
-                 max_features: int = MAX_FEATURES):
+                 max_features: int = MAX_FEATURES, max_words: int = 2):
+        self.max_words = max_words
         self.text_col = text_col
         self.output_col = output_col
         self.stop_words = stop_words
@@ -111,7 +112,7 @@ class TfidfFeaturizer:
         self.max_features = max_features
 
     def fit_vocabulary(self, df: DataFrame, key: str) -> tuple[DataFrame, int]:
-        counts = term_counts(df, key, self.text_col, self.stop_words)
+        counts = term_counts(df, key, self.text_col, self.stop_words, self.max_words)
         vocab = vocabulary_table(counts, key, self.min_df, self.max_features)
         return vocab, df.count()
 
@@ -144,7 +145,7 @@ class TfidfFeaturizer:
         return models
 
     def model_from_vocabulary(self, terms: list[str], dfs: list[int], n_rows: int) -> PipelineModel:
-        return PipelineModel(stages=term_stages(self.text_col, self.stop_words) + self.weight_stages(terms, dfs, n_rows))
+        return PipelineModel(stages=term_stages(self.text_col, self.stop_words, self.max_words) + self.weight_stages(terms, dfs, n_rows))
 
     def weight_stages(self, terms: list[str], dfs: list[int], n_rows: int) -> list:
         """Stages from ``_terms`` to the TF-IDF vector."""

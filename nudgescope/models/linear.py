@@ -138,17 +138,21 @@ def fit_squared_hinge(rows: DataFrame, problems: list[tuple[int, int]], cost: fl
     return minimise(evaluate, np.zeros((len(problems), len(squares))), 1 + 2 * cost * squares)
 
 
-def fit_softmax(rows: DataFrame, n_classes: int, cost: float = 1.0) -> np.ndarray:
+def fit_softmax(rows: DataFrame, n_classes: int, cost: float | np.ndarray = 1.0) -> np.ndarray:
     """Weights of a logistic regression over several classes, a row for each, the intercept last.
 
     Minimised is half the squared length of the weights, without the
-    intercepts, plus ``cost`` times the sum of the log losses.
+    intercepts, plus ``cost`` times the sum of the log losses.  An array holds
+    the cost of each class.
     """
+    costs = np.broadcast_to(np.asarray(cost, dtype=float), n_classes)
+
     def loss(margins, label, fold):
         shares = np.exp(margins - margins.max(axis=1, keepdims=True))
         shares /= shares.sum(axis=1, keepdims=True)
         own = np.arange(n_classes) == label[:, None]
-        return -cost * np.log(np.maximum(shares, 1e-300) * own + ~own).sum(axis=0), cost * (shares - own)
+        weight = costs[label][:, None]
+        return -(weight * np.log(np.maximum(shares, 1e-300) * own + ~own)).sum(axis=0), weight * (shares - own)
 
     def evaluate(flat):
         weights = flat.reshape(n_classes, -1)
@@ -158,7 +162,7 @@ def fit_softmax(rows: DataFrame, n_classes: int, cost: float = 1.0) -> np.ndarra
 
     squares = _squares(rows)
     # An even guess over all classes bends the loss by this share of the squares.
-    scale = np.append(np.ones(len(squares) - 1), 0) + cost * squares * (n_classes - 1) / n_classes**2
+    scale = np.append(np.ones(len(squares) - 1), 0) + costs.mean() * squares * (n_classes - 1) / n_classes**2
     return minimise(evaluate, np.zeros((1, n_classes * len(squares))), np.tile(scale, n_classes)).reshape(n_classes, -1)
 
 

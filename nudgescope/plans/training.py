@@ -8,6 +8,9 @@ keyed by its (unique) text.  Splits and folds are the seeded stratified ones of
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,25 +241,34 @@ def confusion_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_predictions(spark: SparkSession, data_dir: str, names: list[str],
                      k: int = FOLDS, settings: dict | None = None) -> DataFrame:
-    """Held-out predictions of every fold: features and models refitted on the other folds.
+    """Held-out predictions of every fold of the primary corpus."""
+    return held_out_predictions(spark, data_dir, binary_rows(spark, data_dir), "line_no", names, k, [settings or {}]).drop("setting")
+
 
-    Texts are cut into terms once, for all folds.
+def held_out_predictions(spark: SparkSession, data_dir: str, rows: DataFrame, key: str, names: list[str],
+                         k: int = FOLDS, settings: Sequence[dict] = ({},), max_words: int = 2) -> DataFrame:
+    """Predictions for every fold of some labelled texts: features and models are refitted on the other folds.
+
+    ``key`` tells rows apart and should be short.  Texts are cut into terms once
+    for all folds, and a fold's features are computed once for all ``settings``;
+    ``setting`` is the place in that list.
     """
-    rows = sampling.stratified_folds(binary_rows(spark, data_dir), "label", "line_no", k, SEED)
-    folded = _stored(spark, data_dir, "binary_folds", with_terms(rows).select("line_no", "label", "fold", "_terms"))
+    rows = sampling.stratified_folds(rows, "label", key, k, SEED)
+    folded = _stored(spark, data_dir, "binary_folds", with_terms(rows, max_words=max_words).select(key, "label", "fold", "_terms"))
 
     def fit_fold(fold):
         f, features = fold
-        table = _stored(spark, data_dir, f"fold_{f}", features.transform(folded).select("line_no", "label", "fold", "features"))
-        models = fit_classifiers(names, table.where(F.col("fold") != f), [0, 1], "line_no", settings=settings)
-        return _predictions(models, table.where(F.col("fold") == f), "line_no", "label").withColumn("fold", F.lit(f))
+        table = _stored(spark, data_dir, f"fold_{f}", features.transform(folded).select(key, "label", "fold", "features"))
+        parts = []
+        for i, chosen in enumerate(settings):
+            models = fit_classifiers(names, table.where(F.col("fold") != f), [0, 1], key, settings=chosen)
+            parts.append(_predictions(models, table.where(F.col("fold") == f), key, "label").withColumns(
+                {"fold": F.lit(f), "setting": F.lit(i)}))
+        return functools.reduce(DataFrame.unionByName, parts)
 
     # Folds are independent fits; their jobs run side by side.
-    parts = run_concurrently(fit_fold, enumerate(TfidfFeaturizer().fit_without_folds(folded, "line_no", k)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return functools.reduce(DataFrame.unionByName, run_concurrently(
+        fit_fold, enumerate(TfidfFeaturizer().fit_without_folds(folded, key, k))))
 
 
 def cv_summary(preds: DataFrame) -> DataFrame:

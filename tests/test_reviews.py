@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from nudgescope.functions import rules as R
 from nudgescope.operators.ranking import global_rank
 from nudgescope.plans import corpora, reviews, scan, scoring, training
 from nudgescope.plans.pages import snippet_table
@@ -140,3 +141,70 @@ def test_validation_leaves_known_texts_out(spark, small_dir):
     for key, own in groups.items():
         positive, hits = sum(label for label, _ in own), own.count((1, 1))
         assert found[key] == (len(own), positive, own.count((0, 1)), own.count((1, 0)), *_scores(hits, hits + own.count((0, 1)), positive))
+
+
+def test_counters_that_rise_again(spark, tmp_path):
+    # Made-up fetches of one address; the third shows two values, the last is delivered twice.
+    shown = [(1, 1, "Only 3 left in stock!"), (2, 2, "Only 2 left in stock!"), (3, 3, "ONLY 12 LEFT IN STOCK! Only 5 left in stock!"),
+             (5, 4, "Only 1 left in stock! Offer ends in 00:10:00."), (4, 4, "Only 9 left in stock! Rated 5 by 1200 people."),
+             (4, 4, "Only 9 left in stock! Rated 5 by 1200 people."), (6, 5, f"Only {'9' * 19} left in stock!")]
+    day = lambda n: datetime.datetime(2026, 3, n)
+    rows = [(i, "u", "h", day(d), 200, f"<p>{text}</p>") for i, d, text in shown] + [(7, "u", "h", day(1), 404, None)]
+    spark.createDataFrame(rows, "page_id long, url string, host string, fetched_at timestamp, http_status int, html string").write.parquet(
+        f"{tmp_path}/page_revisits.parquet")
+    # By time and id the values are 3, 2, 5, 9, 1.
+    assert [tuple(r) for r in reviews.counter_history(spark, str(tmp_path)).collect()] == [
+        ("u", "only # left in stock!", 5, day(1), day(4), [1], [9], 2)]
+
+
+def test_tradeoff_of_the_rules(spark, small_dir, tmp_path):
+    texts = {r["line_no"]: r["text"] for r in binary_rows(spark, small_dir).collect()}
+    rules = {name: {r["line_no"] for r in binary_rows(spark, small_dir).where(rule(F.col("text"))).collect()} for name, rule in (
+        ("price", R.plain_price), ("product", R.product_spec), ("low_context", R.low_context), ("benign", R.benign))}
+    judged = training.fold_predictions(spark, small_dir, ["Logistic Regression"]).collect()
+    positive, flagged = sum(r["label"] for r in judged), [r for r in judged if r["probability"] >= 0.5]
+    found = {r["setting"]: tuple(r)[1:] for r in reviews.filter_tradeoff(spark, small_dir, 0.5, f"{tmp_path}/hidden").collect()}
+    every = set().union(*rules.values())
+    for setting, hidden in {"none": set(), **rules, "all": every}.items():
+        left = [r["label"] for r in flagged if r["line_no"] not in hidden]
+        assert found.pop(setting) == (len(left), sum(left), len(left) - sum(left), *_scores(sum(left), len(left), positive))
+    assert not found
+    written = {(r["line_no"], r["text"], tuple(r["hidden_by"])) for r in spark.read.parquet(f"{tmp_path}/hidden").collect()}
+    wanted = [r["line_no"] for r in flagged if r["label"] == 1 and r["line_no"] in every]
+    assert written == {(n, texts[n], tuple(name for name, own in rules.items() if n in own)) for n in wanted}
+
+
+def test_suspects_are_texts_that_the_others_contradict(spark, tmp_path):
+    # Made-up exports: one calm text is labelled as pressure, one hurried text as none.
+    calm = [f"parcels arrive calmly within {w} working days" for w in "two three four five six seven eight nine ten eleven".split()]
+    rush = [f"hurry grab yours now before {w} others do" for w in "two three four five six seven eight nine ten eleven".split()]
+    rows = [(t, "0") for t in calm * 4] + [(t, "1") for t in rush * 4]
+    rows = [(f"{t} {i}a{i}", label) for i, (t, label) in enumerate(rows)] + [("parcels arrive calmly within working days", "1"), ("hurry grab yours now before others do", "0")]
+    spark.createDataFrame([(i, t, label, None) for i, (t, label) in enumerate(rows)],
+                          "line_no long, text string, label string, pattern_category string").write.parquet(f"{tmp_path}/labeled_texts.parquet")
+    spark.createDataFrame([], "line_no long, pattern_string string, pattern_category string, pattern_type string, where_in_website string, deceptive string").write.parquet(
+        f"{tmp_path}/deceptive_strings.parquet")
+    spark.createDataFrame([], "line_no long, pattern_string string, classification double").write.parquet(f"{tmp_path}/classified_strings.parquet")
+    found = sorted(reviews.label_suspects(spark, str(tmp_path)).collect(), key=lambda r: r["rank"])
+    assert {(r["text"], r["label"], r["predicted"]) for r in found} == {(*rows[-2][:1], 1, 0), (*rows[-1][:1], 0, 1)}
+    assert [r["rank"] for r in found] == [1, 2] and found[0]["confidence"] >= found[1]["confidence"] >= 0.85
+
+
+def test_batch_takes_the_least_sure_wordings(spark, small_dir):
+    known = {re.sub("[0-9]+", "#", r["text"].lower()) for r in corpora.binary_training_corpus(spark, small_dir).collect()}
+    best = {}
+    for r in scan.scored_snippets(spark, small_dir).where("snippet is not null").collect():
+        wording = re.sub("[0-9]+", "#", r["snippet"].lower())
+        if wording not in known:
+            shown = (abs(r["p1"] - 0.5), r["snippet"], r["page_id"], r["url"], r["p1"])
+            best[wording] = min(best.get(wording, shown), shown)
+    texts = spark.createDataFrame([(v[1],) for v in best.values()], "text string").distinct()
+    marks = {r["text"]: "price" if r["price"] else "product" if r["product"] else "other" for r in texts.select(
+        "text", R.plain_price("text").alias("price"), R.product_spec("text").alias("product")).collect()}
+    kinds = defaultdict(list)
+    for gap, wording in sorted((v[0], w) for w, v in best.items()):
+        kinds[marks[best[wording][1]]].append(wording)
+    taken = {"price": kinds["price"][:4], "product": kinds["product"][:4]}
+    taken["other"] = kinds["other"][:20 - sum(map(len, taken.values()))]
+    wanted = {(w, kind, i, best[w][1], best[w][4], best[w][2], best[w][3]) for kind, own in taken.items() for i, w in enumerate(own, 1)}
+    assert {tuple(r) for r in reviews.labeling_batch(spark, small_dir, size=20, per_kind=4).collect()} == wanted
