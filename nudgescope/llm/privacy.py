@@ -8,9 +8,9 @@ distinct texts of the corpus, as a share of the identifier's own information.
 Terms above a threshold are generalised to a mark, those that all but name the
 identifier are removed, in every text that mentions them.
 
-A term and an identifier have to meet in two distinct texts.  One text alone is no
-evidence: each of its rare words would seem to give the identifier away.  Near
-copies count as texts of their own, so they are best dropped first.
+A term and an identifier have to meet in three texts that were written apart.  One
+text alone is no evidence: each of its rare words would seem to give the identifier
+away.  Nor are its near copies, which share these words, so they count as one text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nudgescope.llm.tables import join_small, read_table
+from nudgescope.llm.components import connected_components
+from nudgescope.llm.tables import join_small, read_table, words_of
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # The first character cannot continue a match that a search from the left would have begun earlier.
@@ -31,6 +32,9 @@ PATTERNS = {
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}[\p{L}\p{M}'-]{2,}"
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
+LEAST_TEXTS = 3
+# Near copies share this part of their five-word shingles, by a sketch of 16 bands of 3 hashes.
+NEAR_COPY, BANDS, BAND_HASHES = 0.75, 16, 3
 SPAN = "struct<start:int, kind:int, end:int>"
 
 
@@ -92,33 +96,65 @@ def terms_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(TERM), F.lit(0)))
 
 
+def group_near_copies(texts: DataFrame) -> DataFrame:
+    """``text_hash`` and ``origin``, the least hash among its near copies, for texts that have any.
+
+    Texts whose sketches agree in one band are compared with the first of them,
+    so a group of copies costs no pairs.  Texts of fewer than five words have
+    one shingle, texts without words none.
+    """
+    words = texts.select("text_hash", words_of(F.lower("text")).alias("words")).where(F.size("words") > 0)
+    shingles = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 5)))
+    least = [F.min(F.xxhash64(F.lit(seed), "shingle")) for seed in range(BANDS * BAND_HASHES)]
+    sketches = words.select("text_hash", F.explode(shingles).alias("shingle")).groupBy("text_hash").agg(F.array(*least).alias("sketch")).checkpoint()
+    band = lambda b: F.xxhash64(F.lit(b), F.slice("sketch", b * BAND_HASHES + 1, BAND_HASHES))
+    banded = sketches.select("text_hash", "sketch", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
+    firsts = banded.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "sketch")).alias("first")).where("n > 1")
+    equal = F.size(F.filter(F.zip_with("sketch", "first.sketch", lambda x, y: x == y), lambda same: same))
+    links = join_small(banded, firsts, "band").where(equal >= NEAR_COPY * BANDS * BAND_HASHES).select(
+        "text_hash", F.col("first.text_hash").alias("first")).where("text_hash != first")
+    return connected_components(links).withColumnsRenamed({"node": "text_hash", "component": "origin"})
+
+
 def telling_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``term`` and ``disclosure`` of the terms that disclose an identifier.
 
     ``texts`` has ``text`` and ``text_hash``; ``found`` has ``text_hash`` and
-    ``values``, the identifiers of each text.  Copies of a text count once.
+    ``values``, the identifiers of each text.  Copies of a text count once, and
+    so do near copies among the texts that share an identifier.
     """
     copies = found.groupBy("text_hash").agg(F.count("*").alias("n_copies")).checkpoint()
-    n_texts = float(max(copies.count(), 1))
     holders = found.select("text_hash", F.explode("values").alias("value")).distinct().checkpoint()
-    recurring = holders.groupBy("value").agg(F.count("*").alias("n_value")).where("n_value > 1").checkpoint()
+    shared = holders.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    holders = join_small(holders, shared, "value").where("n is not null").drop("n").checkpoint()
+    sharing = join_small(texts, holders.select("text_hash", F.lit(True).alias("shares")).distinct(), "text_hash").where("shares")
+    sharing = sharing.dropDuplicates(["text_hash"]).select("text_hash", "text").checkpoint()
+    origins = group_near_copies(sharing).checkpoint()
+    alike = origins.groupBy("origin").agg(F.count("*").alias("n_alike")).checkpoint()
+    n_texts = float(max(copies.count() - origins.count() + alike.count(), 1))
+
+    origin = F.coalesce("origin", "text_hash").alias("origin")
+    holders = join_small(holders, origins, "text_hash").select("text_hash", "value", origin).checkpoint()
+    recurring = holders.groupBy("value").agg(F.count_distinct("origin").alias("n_value")).where(F.col("n_value") >= LEAST_TEXTS).checkpoint()
     # A term in more texts than this stays below the threshold even if it is in all texts with the identifier.
     most = lambda n_value: n_texts * (n_value / n_texts) ** GENERALISE_FROM + 1
     most_of_all = most(recurring.agg(F.max("n_value")).first()[0] or 0)
 
-    held = join_small(holders, recurring, "value").where("n_value is not null").groupBy("text_hash").agg(
+    held = join_small(holders, recurring, "value").where("n_value is not null").groupBy("text_hash", "origin").agg(
         F.collect_list(F.struct("value", "n_value")).alias("held"))
-    near = join_small(texts, held, "text_hash").where("held is not null").select("text_hash", "held", terms_of(F.col("text")).alias("terms"))
-    near = near.dropDuplicates(["text_hash"]).select("held", F.explode("terms").alias("term")).checkpoint()
-    wanted = near.groupBy("term").agg(F.count("*").alias("n_near")).where(F.col("n_near").between(2, most_of_all))
+    near = join_small(sharing, held, "text_hash").where("held is not null").select(
+        "origin", "held", F.explode(terms_of(F.col("text"))).alias("term")).checkpoint()
+    wanted = near.groupBy("term").agg(F.count_distinct("origin").alias("n_near")).where(F.col("n_near").between(LEAST_TEXTS, most_of_all))
 
-    # Each of n copies counts as one n-th of a text, so that no text has to be moved to be counted once.
+    # Each of n copies, near or exact, counts as one n-th of a text, so that no text has to be moved to be counted once.
+    sizes = join_small(join_small(copies, origins, "text_hash"), alike, "origin").select(
+        "text_hash", (F.col("n_copies") * F.coalesce("n_alike", F.lit(1))).alias("n_copies")).where("n_copies > 1")
     words = join_small(texts.select("text_hash", F.explode(terms_of(F.col("text"))).alias("term")), wanted, "term").where("n_near is not null")
-    counts = join_small(words, copies.where("n_copies > 1"), "text_hash").groupBy("term").agg(
+    counts = join_small(words, sizes, "text_hash").groupBy("term").agg(
         F.round(F.sum(1 / F.coalesce("n_copies", F.lit(1)))).alias("n_term")).where(F.col("n_term") <= most_of_all)
-    pairs = join_small(near, counts, "term").where("n_term is not null").select("term", "n_term", F.explode("held").alias("h")).select(
-        "term", "n_term", "h.*").where(F.col("n_term") <= most(F.col("n_value")))
-    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both")).where("n_both > 1")
+    pairs = join_small(near, counts, "term").where("n_term is not null").select("origin", "term", "n_term", F.explode("held").alias("h")).select(
+        "origin", "term", "n_term", "h.*").where(F.col("n_term") <= most(F.col("n_value")))
+    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count_distinct("origin").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
     information = F.log2(n_texts / F.col("n_value"))
     shared = F.log2(F.col("n_both") * n_texts / (F.col("n_value") * F.col("n_term")))
     return pairs.where(information > 0).groupBy("term").agg(F.max(shared / information).alias("disclosure")).where(

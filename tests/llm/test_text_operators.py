@@ -147,6 +147,18 @@ def test_copies_of_a_text_do_not_shelter_a_name(spark):
     assert all(clean[i] == text for i, text in enumerate(others, 1003))
 
 
+def test_words_that_near_copies_share_stay(spark):
+    # Made-up notices: near copies with one address, and texts written apart in which only the name recurs.
+    notice = "the velvet harpsichord stands on the upper floor and may be seen every day from nine until noon by all who ask at {} for the key"
+    notices = [notice.format("shop@mail.example") + f" number {i}" for i in range(40)]
+    fillers = "apple river stone cloud happy table green music paper light".split()
+    letters = [" ".join(fillers[(i * k + k) % 10] for k in range(1, 8)) + " about Zelda at zq@mail.example" for i in range(5)]
+    others = [f"number {i} is about {' and '.join(fillers)}" for i in range(1000)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(make_docs(spark, notices + letters + others)).collect()}
+    wanted = [t.replace("shop@mail.example", "[email]") for t in notices] + [t.replace("Zelda", "").replace("zq@mail.example", "[email]") for t in letters]
+    assert [clean[i] for i in range(len(clean))] == wanted + others
+
+
 def test_every_mention_of_a_telling_name_is_hidden(spark):
     # Made-up people and addresses: the name stands first, last, far from the address, twice, and without it.
     far = "this is about a table and a lamp " * 5
