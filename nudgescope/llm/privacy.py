@@ -149,9 +149,11 @@ def telling_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     # Each of n copies, near or exact, counts as one n-th of a text, so that no text has to be moved to be counted once.
     sizes = join_small(join_small(copies, origins, "text_hash"), alike, "origin").select(
         "text_hash", (F.col("n_copies") * F.coalesce("n_alike", F.lit(1))).alias("n_copies")).where("n_copies > 1")
-    words = join_small(texts.select("text_hash", F.explode(terms_of(F.col("text"))).alias("term")), wanted, "term").where("n_near is not null")
-    counts = join_small(words, sizes, "text_hash").groupBy("term").agg(
-        F.round(F.sum(1 / F.coalesce("n_copies", F.lit(1)))).alias("n_term")).where(F.col("n_term") <= most_of_all)
+    # All terms are counted, and only then looked up: few texts share an identifier, but most words of the corpus stand in them.
+    words = join_small(texts.select("text_hash", terms_of(F.col("text")).alias("terms")), sizes, "text_hash").select(
+        F.explode("terms").alias("term"), (1 / F.coalesce("n_copies", F.lit(1))).alias("share"))
+    counts = words.groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).where(F.col("n_term") <= most_of_all)
+    counts = join_small(counts, wanted, "term").where("n_near is not null").select("term", "n_term")
     pairs = join_small(near, counts, "term").where("n_term is not null").select("origin", "term", "n_term", F.explode("held").alias("h")).select(
         "origin", "term", "n_term", "h.*").where(F.col("n_term") <= most(F.col("n_value")))
     pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count_distinct("origin").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
