@@ -133,3 +133,17 @@ def test_forest_does_not_depend_on_how_rows_arrive(spark, texts):
 def test_unknown_model_is_an_error(spark, texts):
     with pytest.raises(ValueError, match="unknown model"):
         classifiers.fit_text_models(["Oracle"], texts, "id")
+
+
+def test_logistic_regression_is_solved(spark):
+    """The weights balance the log losses' pull, also for features that few rows have."""
+    rng = np.random.default_rng(3)
+    # Made-up rows: feature i is in every (i + 1) ** 2-th row or so.
+    x = (rng.random((400, 12)) < 1 / np.arange(1, 13) ** 2) * rng.random((400, 12))
+    y = (x[:, 0] + 2 * x[:, 5] + rng.random(400) > 1).astype(int)
+    rows = _vectors(spark, [({int(j): float(v[j]) for j in np.flatnonzero(v)}, int(t), 0) for v, t in zip(x, y)], 12).drop("fold")
+    model = classifiers.fit_classifier("Logistic Regression", rows, 2, "id")[0]
+    weights = model.coefficients.toArray()
+    pull = 1 / (1 + np.exp(-(x @ weights + model.intercept))) - y
+    assert np.abs(x.T @ pull + weights).max() < 1e-3
+    assert abs(pull.sum()) < 1e-3
