@@ -147,3 +147,17 @@ def test_logistic_regression_is_solved(spark):
     pull = 1 / (1 + np.exp(-(x @ weights + model.intercept))) - y
     assert np.abs(x.T @ pull + weights).max() < 1e-3
     assert abs(pull.sum()) < 1e-3
+
+
+def test_svm_folds_stay_in_few_partitions(spark, monkeypatch):
+    """Every pass of the solver starts a task for each partition."""
+    seen = []
+
+    def recorded(rows, problems):
+        seen.append(rows.rdd.getNumPartitions())
+        return linear.fit_squared_hinge(rows, problems)
+
+    monkeypatch.setattr(classifiers, "fit_squared_hinge", recorded)
+    rows = _vectors(spark, [({0: i % 2 + 0.5, 1: 1.0}, i % 2, 0) for i in range(40)], 2).drop("fold")
+    classifiers.fit_classifier("Linear SVM", rows, 2, "id")
+    assert seen == [1]
