@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from nudgescope.models import classifiers, linear
+from nudgescope.models import classifiers, features, linear
 from nudgescope.models.features import TfidfFeaturizer, term_counts, tfidf_long, vocabulary_of, vocabulary_table, with_terms
 
 TEXTS = [
@@ -161,3 +161,19 @@ def test_svm_folds_stay_in_few_partitions(spark, monkeypatch):
     rows = _vectors(spark, [({0: i % 2 + 0.5, 1: 1.0}, i % 2, 0) for i in range(40)], 2).drop("fold")
     classifiers.fit_classifier("Linear SVM", rows, 2, "id")
     assert seen == [1]
+
+
+def test_featurizer_counts_terms_without_grouping_rows(spark, monkeypatch):
+    """Memory follows the number of terms, not that of rows times terms."""
+    plans = []
+
+    def recorded(stats, *args):
+        plans.append(stats._jdf.queryExecution().optimizedPlan().toString())
+        return top_terms(stats, *args)
+
+    top_terms = features.top_terms
+    monkeypatch.setattr(features, "top_terms", recorded)
+    rows = spark.createDataFrame([("red sofa red sofa",), ("red lamp",), ("green lamp lamp",)], "text string")
+    model = features.TfidfFeaturizer().fit(rows, "text")
+    assert features.vocabulary_of(model) == ["lamp", "red"]
+    assert plans[0].count("Aggregate") == 1
