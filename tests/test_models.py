@@ -163,6 +163,11 @@ def test_svm_folds_stay_in_few_partitions(spark, monkeypatch):
     assert seen == [1]
 
 
+def test_trees_grow_over_few_partitions(spark):
+    assert classifiers._tree_table(spark.range(20000), "id").rdd.getNumPartitions() == 8
+    assert classifiers._tree_table(spark.range(600), "id").rdd.getNumPartitions() == 2
+
+
 def test_featurizer_counts_terms_without_grouping_rows(spark, monkeypatch):
     """Memory follows the number of terms, not that of rows times terms."""
     plans = []
