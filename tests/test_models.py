@@ -86,6 +86,33 @@ def test_softmax_reaches_the_least_loss(spark):
     assert [r["probability"].toArray() for r in scored] == [pytest.approx(s) for s in shares]
 
 
+@pytest.mark.parametrize("n_classes", [2, 4])
+def test_logistic_regression_takes_few_passes(spark, n_classes):
+    # Made-up rows in four partitions; some features are in most rows, others in few.
+    rng = np.random.default_rng(5)
+    often = 1 / np.arange(1, 41)
+    data = []
+    for _ in range(400):
+        label = int(rng.integers(n_classes))
+        chosen = rng.choice(40, 6, replace=False, p=np.roll(often, 3 * label) / often.sum())
+        data.append(({int(j): float(rng.uniform(0.1, 3)) for j in chosen}, label, 0))
+    rows = _vectors(spark, data, 40).repartition(4, "id").cache()
+    group = f"few passes {n_classes}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        found = linear.fit_logistic(rows) if n_classes == 2 else linear.fit_softmax(rows, n_classes)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    x = np.array([[f.get(j, 0) for j in range(40)] + [1] for f, _, _ in data])
+    margins = x @ (np.vstack((0 * found, found)) if n_classes == 2 else found).T
+    shares = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+    slope = (shares - np.eye(n_classes)[[label for _, label, _ in data]]).T @ x
+    assert np.abs(slope[-len(found):] + found * ([1] * 40 + [0])).max() < 0.05
+    n_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    # A pass is two jobs.
+    assert 0 < n_jobs <= 60
+
+
 def test_minimise_many_functions_at_once():
     # Stretched bowls with different lowest points; one starts at its own.
     low, bend = np.array([[1.0, -2.0], [0.0, 0.0], [300.0, 5.0]]), np.array([1.0, 1000.0])
