@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from nudgescope.models import classifiers, features, linear
+from nudgescope.models import classifiers, features, linear, trees
 from nudgescope.models.features import TfidfFeaturizer, term_counts, tfidf_long, vocabulary_of, vocabulary_table, with_terms
 
 TEXTS = [
@@ -209,3 +209,42 @@ def test_featurizer_counts_terms_without_grouping_rows(spark, monkeypatch):
     model = features.TfidfFeaturizer().fit(rows, "text")
     assert features.vocabulary_of(model) == ["lamp", "red"]
     assert plans[0].count("Aggregate") == 1
+
+
+def _leaf_shares(x, labels, n_classes, depth):
+    """Every row's class shares in the leaf of a tree grown by trying each cut of each feature."""
+    gini = lambda part: len(part) - (np.bincount(part, minlength=n_classes) ** 2).sum() / max(len(part), 1)
+    out = np.tile(np.bincount(labels, minlength=n_classes) / len(labels), (len(labels), 1))
+    cuts = [(gini(labels) - gini(labels[x[:, j] > c]) - gini(labels[x[:, j] <= c]), -j, -c, j, c)
+            for j in range(x.shape[1]) for c in np.unique(x[:, j])[:-1]]
+    if depth and cuts and max(cuts)[0] > 1e-9:
+        *_, j, c = max(cuts)
+        for side in (x[:, j] > c, x[:, j] <= c):
+            out[side] = _leaf_shares(x[side], labels[side], n_classes, depth - 1)
+    return out
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_tree_takes_the_best_cuts(spark, n_classes):
+    # Made-up rows: few weights are above zero, and each feature has few different ones.
+    rng = np.random.default_rng(n_classes)
+    x = (rng.random((300, 7)) < 0.4) * rng.integers(1, 5, (300, 7)) / 5
+    labels = ((x[:, 0] > 0.3) * 1 + (x[:, 3] > 0.5) * (x[:, 1] == 0) + (rng.random(300) < 0.1)).astype(int) % n_classes
+    rows = _vectors(spark, [({int(j): float(v[j]) for j in np.flatnonzero(v)}, int(t), 0) for v, t in zip(x, labels)], 7)
+    model = trees.fit_trees(rows.repartition(3, "id"), n_classes, "id", 3)
+    found = np.array([r["probability"].toArray() for r in model.transform(rows).orderBy("id").collect()])
+    assert found == pytest.approx(_leaf_shares(x, labels, n_classes, 3))
+
+
+def test_trees_count_only_the_terms_of_a_text(spark):
+    """Memory and time follow the weights above zero, whatever the size of the vocabulary."""
+    rows = _vectors(spark, [({i % 7: 0.5, 7 + i % 2: 0.5}, i % 2, 0) for i in range(60)], 50000)
+    table = trees._binned(rows, "id", trees._thresholds(rows, 50000)).collect()
+    assert {len(r["features"]) for r in table} == {2}
+    assert trees.fit_trees(rows, 2, "id", 5).totalNumNodes == 3
+
+
+def test_bootstrap_samples_are_those_of_chance():
+    times = trees._times_drawn(np.arange(20000), 5, 1)
+    assert np.bincount(times.ravel(), minlength=4)[:4] / times.size == pytest.approx([0.3679, 0.3679, 0.1839, 0.0613], abs=0.006)
+    assert np.abs(np.corrcoef(times.T) - np.eye(5)).max() < 0.03
