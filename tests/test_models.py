@@ -212,16 +212,21 @@ def test_featurizer_counts_terms_without_grouping_rows(spark, monkeypatch):
 
 
 def _leaf_shares(x, labels, n_classes, depth):
-    """Every row's class shares in the leaf of a tree grown by trying each cut of each feature."""
+    """Every row's class shares in the leaf of a tree grown by trying each cut of each feature, and the class if all is one leaf."""
     gini = lambda part: len(part) - (np.bincount(part, minlength=n_classes) ** 2).sum() / max(len(part), 1)
-    out = np.tile(np.bincount(labels, minlength=n_classes) / len(labels), (len(labels), 1))
+    one_leaf = np.tile(np.bincount(labels, minlength=n_classes) / len(labels), (len(labels), 1))
     cuts = [(gini(labels) - gini(labels[x[:, j] > c]) - gini(labels[x[:, j] <= c]), -j, -c, j, c)
             for j in range(x.shape[1]) for c in np.unique(x[:, j])[:-1]]
     if depth and cuts and max(cuts)[0] > 1e-9:
         *_, j, c = max(cuts)
+        out, classes = one_leaf.copy(), []
         for side in (x[:, j] > c, x[:, j] <= c):
-            out[side] = _leaf_shares(x[side], labels[side], n_classes, depth - 1)
-    return out
+            out[side], predicted = _leaf_shares(x[side], labels[side], n_classes, depth - 1)
+            classes.append(predicted)
+        # Two leaves that predict the same class are one.
+        if None in classes or classes[0] != classes[1]:
+            return out, None
+    return one_leaf, int(one_leaf[0].argmax())
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
@@ -233,7 +238,7 @@ def test_tree_takes_the_best_cuts(spark, n_classes):
     rows = _vectors(spark, [({int(j): float(v[j]) for j in np.flatnonzero(v)}, int(t), 0) for v, t in zip(x, labels)], 7)
     model = trees.fit_trees(rows.repartition(3, "id"), n_classes, "id", 3)
     found = np.array([r["probability"].toArray() for r in model.transform(rows).orderBy("id").collect()])
-    assert found == pytest.approx(_leaf_shares(x, labels, n_classes, 3))
+    assert found == pytest.approx(_leaf_shares(x, labels, n_classes, 3)[0])
 
 
 def test_trees_count_only_the_terms_of_a_text(spark):
