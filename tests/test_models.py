@@ -253,3 +253,20 @@ def test_bootstrap_samples_are_those_of_chance():
     times = trees._times_drawn(np.arange(20000), 5, 1)
     assert np.bincount(times.ravel(), minlength=4)[:4] / times.size == pytest.approx([0.3679, 0.3679, 0.1839, 0.0613], abs=0.006)
     assert np.abs(np.corrcoef(times.T) - np.eye(5)).max() < 0.03
+
+
+def test_trees_over_few_rows_need_no_pass_for_each_level(spark, monkeypatch):
+    # Made-up rows with five of 40 features each.
+    rng = np.random.default_rng(3)
+    rows = _vectors(spark, [({int(c): float(rng.integers(1, 4)) for c in rng.choice(40, 5, replace=False)}, int(rng.integers(3)), 0)
+                            for _ in range(300)], 40)
+    whole = lambda model: [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+    with monkeypatch.context() as limits:
+        # Nodes of more than 20 rows are split one level in a pass.
+        limits.setattr(trees, "FEATURES_AT_HAND", 100)
+        by_level = whole(trees.fit_trees(rows, 3, "id", 8))
+    monkeypatch.setattr(trees, "_best_splits", None)
+    assert whole(trees.fit_trees(rows, 3, "id", 8)) == by_level
+    forest = whole(trees.fit_trees(rows, 3, "id", 8, 12))
+    assert len(forest) == 12
+    assert whole(trees.fit_trees(rows.repartition(5), 3, "id", 8, 12)) == forest
